@@ -151,11 +151,16 @@ def observations_quarantine(spark: SparkSession, base_dir: str,
 
 # ---------------------------------------------------------------- archive
 
+# Tasks per archive month when landing articles: one month can hold a tenth
+# of the archive, so its rows are spread instead of written by one task.
+ARTICLE_WRITE_SPREAD = 8
+
 def archive_unnest_load(spark: SparkSession, base_dir: str, table: str = "raw.archive_articles") -> DataFrame:
     """Land the archive once as a period-partitioned article table and return it."""
     pipeline.prepare_namespaces(spark, TableNames(metrics=table))
     occ = _occurrences(spark, base_dir)
-    tables.replace_table(occ, table, schemas.ARTICLES, partition_by=("period_year", "period_month"))
+    tables.replace_table(occ, table, schemas.ARTICLES, partition_by=("period_year", "period_month"),
+                         spread=ARTICLE_WRITE_SPREAD)
     return spark.table(table).select(*[f.name for f in schemas.ARTICLES.fields])
 
 
@@ -375,3 +380,57 @@ def drop_tables_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = [("table", scratch, spark.catalog.tableExists(scratch)),
             ("namespace", "cleanup_scratch", spark.catalog.databaseExists("cleanup_scratch"))]
     return spark.createDataFrame(rows, "kind string, name string, exists boolean")
+
+
+# ------------------------------------------------- mentions and duplicates
+
+def country_mentions_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    from newsmetrics.operators import mentions
+    names = mentions.country_names(src.read_locations(spark, base_dir))
+    return mentions.country_mentions(_occurrences(spark, base_dir), names)
+
+
+def country_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    from newsmetrics.operators import mentions
+    occ = _occurrences(spark, base_dir)
+    names = mentions.country_names(src.read_locations(spark, base_dir))
+    return mentions.country_cooccurrence(mentions.country_mentions(occ, names), occ)
+
+
+def duplicate_article_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    from newsmetrics.operators import graph
+    return graph.duplicate_article_groups(_occurrences(spark, base_dir))
+
+
+# ------------------------------------------------------------ incremental
+
+DEFAULT_CUTOFF = dt.datetime(2021, 1, 1)
+
+
+def metrics_upsert_late(spark: SparkSession, base_dir: str,
+                        table: str = "raw.metrics_2020_upserted",
+                        progress: str = "raw.load_progress") -> DataFrame:
+    """Store metrics from rows loaded up to the cutoff, then merge the later rows in."""
+    from newsmetrics.plans import incremental
+    pipeline.prepare_namespaces(spark, TableNames(metrics=table, news=progress))
+    obs = _obs(spark, base_dir)
+    early = obs.where(F.col("loaded_at") <= F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz"))
+    incremental.load_metrics_partitioned(early, table)
+    tables.drop_table(spark, progress)
+    incremental.metrics_upsert(obs, table, progress, DEFAULT_CUTOFF)
+    return spark.table(table).select(*[f.name for f in schemas.DAILY_METRICS.fields])
+
+
+def news_append_increment(spark: SparkSession, base_dir: str,
+                          table: str = "raw.news_2020_appended",
+                          progress: str = "raw.load_progress") -> DataFrame:
+    """Store news from responses fetched up to the cutoff, then append the later ones."""
+    from newsmetrics.plans import incremental
+    pipeline.prepare_namespaces(spark, TableNames(metrics=table, news=progress))
+    keys = metrics.country_months(_metrics(spark, base_dir))
+    pages = _pages(spark, base_dir)
+    when = pipeline.utc_now()
+    incremental.load_news_partitioned(pages, keys, table, DEFAULT_CUTOFF, when)
+    tables.drop_table(spark, progress)
+    incremental.news_append(pages, keys, table, progress, DEFAULT_CUTOFF, when)
+    return spark.table(table).select(*[f.name for f in schemas.NEWS.fields])

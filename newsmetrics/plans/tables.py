@@ -78,8 +78,23 @@ def drop_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {_quote(namespace)} CASCADE")
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str], spread: int = 1) -> DataFrame:
+    """Group rows by their table partition before a partitioned write.
+
+    Without this every task writes one file into every partition it holds
+    rows for.  ``spread`` > 1 splits each partition's rows over that many
+    tasks by a hash of the whole row, so one heavy partition value (a busy
+    archive month) does not end up in a single task.
+    """
+    cols = [F.col(c) for c in partition_by]
+    if spread > 1:
+        cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+    return df.repartition(*cols)
+
+
 def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
-                  partition_by: Sequence[str] = ()) -> int:
+                  partition_by: Sequence[str] = (), dynamic_partitions: bool = False,
+                  spread: int = 1) -> int:
     """Replace the contents of table ``name`` with ``df``; return the stored row count.
 
     With ``schema`` the rows are first held to it (types, order, required
@@ -87,6 +102,8 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     write has succeeded is the old table renamed away, the staging table
     renamed to ``name`` and the old one dropped.  A failure before the swap
     drops the staging table this call created and leaves ``name`` as it was.
+    ``dynamic_partitions=True`` stores the table so that later overwrites
+    replace only the partitions they write, whatever the session settings.
     """
     spark = df.sparkSession
     ns, tbl = _split(name)
@@ -95,9 +112,13 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     staging = f"{ns}.{tbl}__staging_{tag}"
     previous = f"{ns}.{tbl}__previous_{tag}"
     rows = conform(df, schema, name) if schema is not None else df
+    if partition_by:
+        rows = cluster_for_write(rows, partition_by, spread)
     writer = rows.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if dynamic_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
     try:
         writer.saveAsTable(staging)
     except Exception:
