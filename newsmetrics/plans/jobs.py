@@ -372,7 +372,8 @@ def drop_tables_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     scratch = "cleanup_scratch.metrics"
     pipeline.prepare_namespaces(spark, TableNames(metrics=scratch))
-    tables.replace_table(_metrics(spark, base_dir), scratch, schemas.DAILY_METRICS)
+    complete = _metrics(spark, base_dir).where(F.col("country_code").isNotNull())
+    tables.replace_table(complete, scratch, schemas.DAILY_METRICS)
     tables.drop_table(spark, scratch)
     tables.drop_table(spark, scratch)
     tables.drop_namespace(spark, "cleanup_scratch")
