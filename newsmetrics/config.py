@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 # Countries watched by the default build, matched by exact English name.
@@ -45,3 +46,13 @@ class TableNames:
     metrics: str = "raw.metrics_2020"
     news: str = "raw.news_2020"
     result: str = "result.result"
+
+
+def months_in_range(date_from: str, date_to: str) -> list[tuple[int, int]]:
+    """Calendar (year, month) pairs from ``date_from``'s month to ``date_to``'s, inclusive."""
+    lo, hi = dt.date.fromisoformat(date_from), dt.date.fromisoformat(date_to)
+    out, y, m = [], lo.year, lo.month
+    while (y, m) <= (hi.year, hi.month):
+        out.append((y, m))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmetrics import schemas
-from newsmetrics.config import MetricsParams, NewsParams, ResultParams, TableNames
+from newsmetrics.config import MetricsParams, NewsParams, ResultParams, TableNames, months_in_range
 from newsmetrics.operators import articles, enrich, metrics, newsviews, quality
 from newsmetrics.operators.common import latest_deliveries
 from newsmetrics.plans import pipeline, tables
@@ -24,16 +24,6 @@ from newsmetrics.sources import tables as src
 
 # ------------------------------------------------------------------ inputs
 
-def months_between(date_from: str, date_to: str) -> list[tuple[int, int]]:
-    """Calendar (year, month) pairs from ``date_from``'s month to ``date_to``'s, inclusive."""
-    lo, hi = dt.date.fromisoformat(date_from), dt.date.fromisoformat(date_to)
-    out, y, m = [], lo.year, lo.month
-    while (y, m) <= (hi.year, hi.month):
-        out.append((y, m))
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def _obs(spark: SparkSession, base_dir: str) -> DataFrame:
     return src.read_observations(spark, base_dir)
 
@@ -294,7 +284,7 @@ def news_union_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = metrics.country_months(_metrics(spark, base_dir))
     pages = _pages(spark, base_dir)
     when = pipeline.utc_now()
-    periods = months_between(params.date_from, params.date_to)
+    periods = months_in_range(params.date_from, params.date_to)
     batches = []
     for y, m in periods:
         part = pages.where((F.col("period_year") == y) & (F.col("period_month") == m))
