@@ -32,13 +32,15 @@ from newsmetrics.functions.jsonfields import (
 PAGE_COLUMNS = ("fetch_id", "period_year", "period_month", "page", "fetched_at")
 
 
-def _element_text(doc: Column, parsed: Column) -> Column:
-    # from_json hands object elements back as JSON text but a string element
-    # as its bare characters and a null element as NULL; give both valid JSON.
+def _element_text(doc: Column) -> Column:
+    # from_json hands object and array elements back as JSON text, but a
+    # string element as its bare characters and a null element as NULL; give
+    # both valid JSON.  Objects, the normal case, pass through untouched.
     wrapped = F.to_json(F.array(doc))
     as_string = F.substr(wrapped, F.lit(2), F.length(wrapped) - 2)
-    return (F.when(doc.isNull(), F.lit("null"))
-            .when(parsed.isNull(), as_string)
+    return (F.when(doc.startswith("{") | doc.startswith("["), doc)
+            .when(doc.isNull(), F.lit("null"))
+            .when(article_variant(doc).isNull(), as_string)
             .otherwise(doc))
 
 
@@ -55,12 +57,12 @@ def article_occurrences(pages: DataFrame) -> DataFrame:
         *PAGE_COLUMNS,
         F.posexplode(response_docs(F.col("body"))).alias("doc_index", "__doc"),
     )
-    parsed = exploded.select(*PAGE_COLUMNS, "doc_index", "__doc",
-                             article_variant(F.col("__doc")).alias("__v"))
-    return parsed.select(
-        *PAGE_COLUMNS, F.col("doc_index").cast("int").alias("doc_index"),
-        string_field(F.col("__v"), "$._id").alias("article_id"),
-        _element_text(F.col("__doc"), F.col("__v")).alias("doc"),
+    texts = exploded.select(*PAGE_COLUMNS, F.col("doc_index").cast("int").alias("doc_index"),
+                            _element_text(F.col("__doc")).alias("doc"))
+    return texts.select(
+        *PAGE_COLUMNS, "doc_index",
+        string_field(article_variant(F.col("doc")), "$._id").alias("article_id"),
+        "doc",
     )
 
 
