@@ -34,15 +34,15 @@ def split_quarantine(observations: DataFrame) -> tuple[DataFrame, DataFrame]:
 def observation_duplicates(observations: DataFrame) -> DataFrame:
     """Location-days delivered more than once: deliveries, distinct versions, load span.
 
-    The input is hash-partitioned once on (location_key, date); both
-    aggregations below reuse that partitioning, so identical rows are
-    collapsed and counted per key without a second shuffle.  A restated key
-    differs in new_confirmed when its non-NULL values have different min and
-    max.
+    Two aggregations, each with a map-side partial step: identical copies
+    are collapsed into one row with a copy count before the first shuffle,
+    and each map task sends one partial row per location-day before the
+    second, so a location-day delivered a great many times never lands in
+    one task whole.  A restated key differs in new_confirmed when its
+    non-NULL values have different min and max.
     """
     cols = observations.columns
-    by_key = observations.repartition(*OBSERVATION_KEY)
-    versions = by_key.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    versions = observations.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     agg = versions.groupBy(*OBSERVATION_KEY).agg(
         F.sum("__copies").alias("deliveries"),
         F.count(F.lit(1)).alias("versions"),

@@ -276,3 +276,46 @@ def test_declared_form_text(spark, data_dir):
         wc, ts = a[(r["country_name"], r["date"])]
         assert r["news_1_word_count"] == (None if wc is None else str(wc))
         assert r["news_1_published_at"] == (None if ts is None else ts.strftime("%Y-%m-%d %H:%M:%S"))
+
+
+def test_rank_splits_a_heavy_day_across_tasks(spark):
+    from newsmetrics.operators.enrich import rank_articles
+
+    # Invented news rows: one country-day holds most rows, with ties and exact duplicates.
+    rows = []
+    for i in range(6000):
+        hour = i % 7
+        rows.append(("Spain", f"abs{i % 50}", None if i % 11 == 0 else f"snip{i % 13}",
+                     "By A" if i % 3 else None, i % 5, T(2020, 3, 1, hour), T(2024, 1, 1)))
+    rows += [("Italy", "x", "y", "z", 1, T(2020, 3, 1, 1), T(2024, 1, 1))] * 3
+    news = spark.createDataFrame(rows, schemas.NEWS).repartition(16)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = rank_articles(news).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+    by_group: dict = {}
+    for r in rows:
+        by_group.setdefault((r[0], r[5].date()), []).append(r)
+    want = set()
+    for (c, d), rs in by_group.items():
+        def sort_key(r):
+            # Newest first; then abstract, snippet, author, word_count descending, NULLs last.
+            parts = [-r[5].timestamp()]
+            for v in (r[1], r[2], r[3], r[4]):
+                parts.append((v is None, _desc(v)))
+            return tuple(parts)
+        for i, r in enumerate(sorted(rs, key=sort_key), start=1):
+            want.add((c, d, i, r[5], r[1], r[2], r[3], r[4]))
+    assert {tuple(r) for r in got} == want
+    assert len(got) == len(rows)
+
+
+def _desc(v):
+    if v is None:
+        return 0
+    if isinstance(v, int):
+        return -v
+    return tuple(-ord(ch) for ch in v) + (1,)
