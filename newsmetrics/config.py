@@ -56,3 +56,8 @@ def months_in_range(date_from: str, date_to: str) -> list[tuple[int, int]]:
         out.append((y, m))
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out
+
+
+def key_bound(params: MetricsParams) -> int:
+    """Most (country, year, month) keys the metrics can have: watched countries x months."""
+    return len(set(params.countries)) * len(months_in_range(params.date_from, params.date_to))

@@ -43,15 +43,17 @@ def filter_topics(occurrences: DataFrame, params: NewsParams = NewsParams()) ->
     return texts.where(contains_any(F.col("text_lc"), params.topics))
 
 
-def tag_articles(topical: DataFrame, keys: DataFrame) -> DataFrame:
+def tag_articles(topical: DataFrame, keys: DataFrame, max_keys: int | None = None) -> DataFrame:
     """Pair each topical occurrence with each key country of its archive period that it names.
 
     ``keys`` holds (country_name, year, month), one row per country-month
     with metrics.  The period of an occurrence is the archive period it was
     fetched for, not the month of its publication date.  The key side is
-    bounded by countries x months and is broadcast after a size check, so
-    the article side is never shuffled; the join is a hash join on the
-    period with the substring test as its residual condition.
+    bounded by countries x months and is broadcast, so the article side is
+    never shuffled; the join is a hash join on the period with the substring
+    test as its residual condition.  ``max_keys`` is a bound known from the
+    parameters (countries x months of the date range); without it the key
+    side is counted first.
     """
     k = keys.select(
         F.col("country_name").alias("__country"),
@@ -59,7 +61,10 @@ def tag_articles(topical: DataFrame, keys: DataFrame) -> DataFrame:
         F.col("month").cast("int").alias("__month"),
         F.lower(F.col("country_name")).alias("__needle"),
     )
-    k = broadcast_if_bounded(k, MAX_BROADCAST_KEYS)
+    if max_keys is not None and max_keys <= MAX_BROADCAST_KEYS:
+        k = F.broadcast(k)
+    else:
+        k = broadcast_if_bounded(k, MAX_BROADCAST_KEYS)
     texts = topical if "text_lc" in topical.columns else with_text(topical)
     cond = ((texts["period_year"] == k["__year"]) & (texts["period_month"] == k["__month"])
             & texts["text_lc"].contains(k["__needle"]))
@@ -98,9 +103,9 @@ def news_rows(tagged: DataFrame, load_time: dt.datetime | None = None) -> DataFr
 
 
 def build_news(occurrences: DataFrame, keys: DataFrame, params: NewsParams = NewsParams(),
-               load_time: dt.datetime | None = None) -> DataFrame:
+               load_time: dt.datetime | None = None, max_keys: int | None = None) -> DataFrame:
     """Topic filter, tag with the metrics' country-months, flatten."""
-    return news_rows(tag_articles(filter_topics(occurrences, params), keys), load_time)
+    return news_rows(tag_articles(filter_topics(occurrences, params), keys, max_keys), load_time)
 
 
 def _with_pub_date(frame: DataFrame, *keep: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmetrics import schemas
-from newsmetrics.config import MetricsParams, NewsParams, ResultParams, TableNames, months_in_range
+from newsmetrics.config import MetricsParams, NewsParams, ResultParams, TableNames, key_bound, months_in_range
 from newsmetrics.operators import articles, enrich, metrics, newsviews, quality
 from newsmetrics.operators.common import latest_deliveries
 from newsmetrics.plans import pipeline, tables
@@ -42,7 +42,8 @@ def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _tagged(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = metrics.country_months(_metrics(spark, base_dir))
-    return articles.tag_articles(articles.filter_topics(_occurrences(spark, base_dir)), keys)
+    return articles.tag_articles(articles.filter_topics(_occurrences(spark, base_dir)), keys,
+                                 key_bound(MetricsParams()))
 
 
 def _news(spark: SparkSession, base_dir: str, load_time: dt.datetime | None = None) -> DataFrame:
@@ -288,7 +289,8 @@ def news_union_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     batches = []
     for y, m in periods:
         part = pages.where((F.col("period_year") == y) & (F.col("period_month") == m))
-        batches.append(articles.build_news(archive_src.article_occurrences(part), keys, NewsParams(), when))
+        batches.append(articles.build_news(archive_src.article_occurrences(part), keys, NewsParams(), when,
+                                           key_bound(params)))
     out = batches[0]
     for b in batches[1:]:
         out = out.unionByName(b)
@@ -300,7 +302,7 @@ def news_load_dedup(spark: SparkSession, base_dir: str, table: str = "raw.news_2
     pipeline.prepare_namespaces(spark, TableNames(news=table))
     keys = metrics.country_months(_metrics(spark, base_dir))
     occ = articles.current_occurrences(_occurrences(spark, base_dir))
-    news = articles.build_news(occ, keys, NewsParams(), pipeline.utc_now())
+    news = articles.build_news(occ, keys, NewsParams(), pipeline.utc_now(), key_bound(MetricsParams()))
     tables.replace_table(news, table, schemas.NEWS)
     return spark.table(table)
 
@@ -349,7 +351,7 @@ def news_recreate_and_load(spark: SparkSession, base_dir: str) -> DataFrame:
     pipeline.load_daily_metrics(_obs(spark, base_dir), names)
     tables.recreate_table(spark, names.news, schemas.NEWS)
     news = articles.build_news(_occurrences(spark, base_dir), pipeline.stored_keys(spark, names),
-                               NewsParams(), pipeline.utc_now())
+                               NewsParams(), pipeline.utc_now(), key_bound(MetricsParams()))
     tables.insert_batch(news, names.news, schemas.NEWS)
     return spark.table(names.news)
 
@@ -421,7 +423,8 @@ def news_append_increment(spark: SparkSession, base_dir: str,
     keys = metrics.country_months(_metrics(spark, base_dir))
     pages = _pages(spark, base_dir)
     when = pipeline.utc_now()
-    incremental.load_news_partitioned(pages, keys, table, DEFAULT_CUTOFF, when)
+    bound = key_bound(MetricsParams())
+    incremental.load_news_partitioned(pages, keys, table, DEFAULT_CUTOFF, when, max_keys=bound)
     tables.drop_table(spark, progress)
-    incremental.news_append(pages, keys, table, progress, DEFAULT_CUTOFF, when)
+    incremental.news_append(pages, keys, table, progress, DEFAULT_CUTOFF, when, max_keys=bound)
     return spark.table(table).select(*[f.name for f in schemas.NEWS.fields])

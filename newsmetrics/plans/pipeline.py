@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from newsmetrics import schemas
-from newsmetrics.config import MetricsParams, NewsParams, ResultParams, TableNames
+from newsmetrics.config import MetricsParams, NewsParams, ResultParams, TableNames, key_bound
 from newsmetrics.operators.articles import build_news
 from newsmetrics.operators.enrich import build_result
 from newsmetrics.operators.metrics import build_daily_metrics, country_months
@@ -54,7 +54,8 @@ def stored_keys(spark: SparkSession, tables: TableNames = TableNames()) -> DataF
 
 
 def load_news(pages: DataFrame, tables: TableNames = TableNames(),
-              params: NewsParams = NewsParams(), load_time: dt.datetime | None = None) -> int:
+              params: NewsParams = NewsParams(), load_time: dt.datetime | None = None,
+              metrics_params: MetricsParams = MetricsParams()) -> int:
     """Build news from the stored metrics' country-months and store it; return the row count.
 
     Unusable archive bodies are skipped.  A matched article without an
@@ -62,7 +63,8 @@ def load_news(pages: DataFrame, tables: TableNames = TableNames(),
     """
     spark = pages.sparkSession
     prepare_namespaces(spark, tables)
-    news = build_news(article_occurrences(pages), stored_keys(spark, tables), params, load_time)
+    news = build_news(article_occurrences(pages), stored_keys(spark, tables), params, load_time,
+                      key_bound(metrics_params))
     return replace_table(news, tables.news, schemas.NEWS)
 
 
@@ -88,7 +90,7 @@ def full_refresh(observations: DataFrame, pages: DataFrame, tables: TableNames =
     spark = observations.sparkSession
     when = load_time or utc_now()
     load_daily_metrics(observations, tables, metrics_params)
-    load_news(pages, tables, news_params, when)
+    load_news(pages, tables, news_params, when, metrics_params)
     load_result(spark, tables, result_params)
     return spark.table(tables.result)
 
