@@ -45,11 +45,6 @@ def parse_offset_time(text: Column) -> Column:
     return F.when(ok & offset_ok & (part(1, 4) >= 1), utc)
 
 
-def utc_day(ts: Column) -> Column:
-    """Calendar day of a zone-less UTC timestamp."""
-    return F.to_date(ts)
-
-
 def lag_days(day: Column, loaded_at: Column) -> Column:
     """Days, as a real number, from the start of ``day`` to ``loaded_at``."""
     start = day.cast("timestamp_ntz")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from newsmetrics.config import NewsParams
 from newsmetrics.functions.jsonfields import (
     article_variant,
+    canonical_json,
     long_field,
     raw_field_text,
     string_field,
@@ -194,8 +195,7 @@ def article_versions(occurrences: DataFrame) -> DataFrame:
     """
     with_digest = occurrences.where(F.col("article_id").isNotNull()).select(
         "article_id", "fetch_id", "doc_index", "fetched_at",
-        F.unhex(F.sha2(F.coalesce(F.to_json(article_variant(F.col("doc"))), F.col("doc")), 256))
-        .alias("__digest"),
+        F.unhex(F.sha2(canonical_json(F.col("doc")), 256)).alias("__digest"),
     )
     agg = with_digest.groupBy("article_id").agg(
         F.max(F.struct("fetched_at", "fetch_id", "doc_index")).alias("__cur"),

@@ -50,10 +50,6 @@ CASES = {
 }
 
 
-def _news_without_load_time(job):
-    return job
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, data_dir, name, scale):
