@@ -46,7 +46,7 @@ SELECT a.country_name, a.country_code, a.date,
        CAST(SUM(b.total_new_confirmed) AS BIGINT) AS confirmed_7d,
        CAST(SUM(b.total_new_deceased) AS BIGINT) AS deceased_7d
 FROM metrics a JOIN metrics b
-  ON a.country_name = b.country_name AND a.country_code = b.country_code
+  ON a.country_name = b.country_name AND a.country_code IS NOT DISTINCT FROM b.country_code
  AND b.date BETWEEN a.date - INTERVAL 6 DAY AND a.date
 GROUP BY a.country_name, a.country_code, a.date"""
 
@@ -64,7 +64,8 @@ SELECT a.country_name, a.country_code, a.date,
        CAST(SUM(COALESCE(b.total_new_deceased, 0)) AS BIGINT) AS cum_deceased,
        CAST(SUM(COALESCE(b.total_new_persons_vaccinated, 0)) AS BIGINT) AS cum_vaccinated
 FROM metrics a JOIN metrics b
-  ON a.country_name = b.country_name AND a.country_code = b.country_code AND b.date <= a.date
+  ON a.country_name = b.country_name AND a.country_code IS NOT DISTINCT FROM b.country_code
+ AND b.date <= a.date
 GROUP BY a.country_name, a.country_code, a.date"""
 
 PER_CAPITA_METRICS_SQL = f"""WITH {DAILY_SUMS_CTE}

@@ -50,10 +50,11 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, data_dir, name, scale):
     job, sql = CASES[name]
+    # The odd folder sits next to the scale folders, with nulls and repeated rows and keys.
     base = f"{data_dir}/{scale}"
     assert_same(job(spark, base), sql, base)
 
