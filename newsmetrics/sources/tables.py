@@ -1,7 +1,7 @@
 """Read the raw input tables with their declared schemas.
 
 Reading with a declared schema (instead of inferring one) makes the column
-types part of the contract: a file whose columns cannot be read as the
+types part of the interface: a file whose columns cannot be read as the
 declared types fails the read instead of yielding NULLs.  Filters and column
 selections written after these readers reach the Parquet scan, so a query
 that needs six columns of observations reads six columns.
