@@ -53,3 +53,33 @@ def test_period_paths(spark):
     periods = spark.createDataFrame([(2020, 3), (2021, 12)], "period_year int, period_month int")
     got = sorted(tuple(r) for r in archive.period_paths(periods).collect())
     assert got == [(2020, 3, "archive/2020/3.json"), (2021, 12, "archive/2021/12.json")]
+
+
+def test_declared_schema_rejects_unreadable_columns(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    import pytest
+
+    from newsmetrics.sources import tables as src
+
+    folder = tempfile.mkdtemp(prefix="run-types-")
+    # Invented rows: new_confirmed stored as text, which cannot be read as bigint.
+    table = pa.table({
+        "location_key": ["ES"], "date": [dt.date(2020, 3, 1)], "country_code": ["ES"],
+        "country_name": ["Spain"], "aggregation_level": pa.array([0], pa.int32()),
+        "new_confirmed": ["12"], "new_deceased": [1], "new_recovered": [1], "new_tested": [1],
+        "new_persons_vaccinated": [1], "new_persons_fully_vaccinated": [1],
+        "loaded_at": [dt.datetime(2020, 3, 2)],
+    })
+    pq.write_table(table, f"{folder}/observations.parquet")
+    with pytest.raises(Exception):
+        src.scan_observations(src.read_observations(spark, folder)).collect()
+
+    # Narrower integers widen to the declared bigint.
+    widened = table.set_column(5, "new_confirmed", pa.array([12], pa.int32()))
+    folder2 = tempfile.mkdtemp(prefix="run-types-")
+    pq.write_table(widened, f"{folder2}/observations.parquet")
+    row = src.scan_observations(src.read_observations(spark, folder2)).first()
+    assert row["new_confirmed"] == 12
