@@ -239,3 +239,15 @@ news_count AS ({NEWS_ROWS_SQL})
 SELECT 'raw.metrics_2020' AS table_name, COUNT(*) AS total FROM result
 UNION ALL SELECT 'raw.news_2020', COUNT(*) FROM news_count
 UNION ALL SELECT 'result.result', COUNT(*) FROM result"""
+
+MENTIONS_DAILY_SQL = f"""WITH {NEWS_CTE}
+SELECT country_name, CAST(published_at AS DATE) AS day, COUNT(*) AS articles
+FROM news WHERE published_at IS NOT NULL GROUP BY ALL"""
+
+FETCH_MONITOR_SQL = f"""
+WITH r AS (SELECT *, {GOOD_BODY} AS good FROM archive_pages)
+SELECT period_year, period_month, COUNT(*) AS responses, COUNT(*) FILTER (WHERE good) AS good_responses,
+       CAST(COALESCE(SUM(CASE WHEN good THEN json_array_length(body, '$.response.docs') END), 0) AS BIGINT)
+         AS articles,
+       COUNT(*) FILTER (WHERE status_code <> 200) AS bad_status, MAX(fetched_at) AS last_fetched_at
+FROM r GROUP BY ALL"""

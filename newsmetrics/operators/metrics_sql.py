@@ -153,3 +153,19 @@ GROUP BY location_key"""
 OBSERVATIONS_QUARANTINE_SQL = """
 SELECT *, CASE WHEN country_name IS NULL THEN 'country_name' ELSE 'country_code' END AS reason
 FROM observations WHERE country_name IS NULL OR country_code IS NULL"""
+
+# End state of the metrics stream: kept rows lacking a country code are set aside, not summed.
+DAILY_SUMS_COMPLETE_SQL = f"WITH {DAILY_SUMS_CTE} SELECT * FROM metrics WHERE country_code IS NOT NULL"
+
+LATE_OBSERVATIONS_SQL = """
+SELECT location_key, date, country_name, loaded_at,
+       date_diff('microsecond', CAST(date AS TIMESTAMP), loaded_at) / 86400e6 AS lag_days
+FROM observations
+WHERE date_diff('microsecond', CAST(date AS TIMESTAMP), loaded_at) / 86400e6 > 7"""
+
+DISTINCT_OBSERVATIONS_SQL = "SELECT DISTINCT * FROM observations"
+
+LATEST_OBSERVATIONS_SQL = f"""WITH {LATEST_CTE}
+SELECT location_key, date, country_code, country_name, aggregation_level, new_confirmed, new_deceased,
+       new_recovered, new_tested, new_persons_vaccinated, new_persons_fully_vaccinated, loaded_at
+FROM latest"""
