@@ -251,3 +251,18 @@ SELECT period_year, period_month, COUNT(*) AS responses, COUNT(*) FILTER (WHERE
          AS articles,
        COUNT(*) FILTER (WHERE status_code <> 200) AS bad_status, MAX(fetched_at) AS last_fetched_at
 FROM r GROUP BY ALL"""
+
+COUNTRY_MENTIONS_ALL_SQL = f"""WITH {OCCURRENCES_CTE},
+countries AS (SELECT DISTINCT country_name FROM locations WHERE country_name IS NOT NULL)
+SELECT o.fetch_id, o.doc_index, o.period_year, o.period_month, c.country_name
+FROM occurrences o JOIN countries c ON contains(lower(o.doc), lower(c.country_name))"""
+
+COUNTRY_COOCCURRENCE_SQL = f"""WITH {OCCURRENCES_CTE},
+countries AS (SELECT DISTINCT country_name FROM locations WHERE country_name IS NOT NULL),
+named AS (
+  SELECT DISTINCT o.article_id, c.country_name
+  FROM occurrences o JOIN countries c ON contains(lower(o.doc), lower(c.country_name))
+  WHERE o.article_id IS NOT NULL)
+SELECT a.country_name AS country_a, b.country_name AS country_b, COUNT(*) AS articles
+FROM named a JOIN named b ON a.article_id = b.article_id AND a.country_name < b.country_name
+GROUP BY 1, 2"""

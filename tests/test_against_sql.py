@@ -47,6 +47,8 @@ CASES = {
     "pages_to_refetch": (jobs.pages_to_refetch, A.PAGES_TO_REFETCH_SQL),
     "archive_status": (jobs.archive_status, A.ARCHIVE_STATUS_SQL),
     "period_paths": (jobs.period_paths, A.PERIOD_PATHS_SQL),
+    "country_mentions_all": (jobs.country_mentions_all, A.COUNTRY_MENTIONS_ALL_SQL),
+    "country_cooccurrence": (jobs.country_cooccurrence, A.COUNTRY_COOCCURRENCE_SQL),
 }
 
 
