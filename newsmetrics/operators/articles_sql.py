@@ -266,3 +266,6 @@ named AS (
 SELECT a.country_name AS country_a, b.country_name AS country_b, COUNT(*) AS articles
 FROM named a JOIN named b ON a.article_id = b.article_id AND a.country_name < b.country_name
 GROUP BY 1, 2"""
+
+ARCHIVE_UNNEST_LOAD_SQL = f"""WITH {OCCURRENCES_CTE}
+SELECT fetch_id, period_year, period_month, page, fetched_at, doc_index, article_id, doc FROM occurrences"""

@@ -49,6 +49,7 @@ CASES = {
     "period_paths": (jobs.period_paths, A.PERIOD_PATHS_SQL),
     "country_mentions_all": (jobs.country_mentions_all, A.COUNTRY_MENTIONS_ALL_SQL),
     "country_cooccurrence": (jobs.country_cooccurrence, A.COUNTRY_COOCCURRENCE_SQL),
+    "archive_unnest_load": (jobs.archive_unnest_load, A.ARCHIVE_UNNEST_LOAD_SQL),
 }
 
 
