@@ -9,6 +9,7 @@ input, a lost executor beyond retries) leaves the previous table readable.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,16 +128,41 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     had_old = table_exists(spark, name)
     if had_old:
         spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
+        _repoint_partitions(spark, previous)
     spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
-    if partition_by:
-        # A catalog that tracks partitions may keep their pre-rename folders.
-        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+    _repoint_partitions(spark, name)
     if had_old:
         drop_table(spark, previous)
     spark.catalog.refreshTable(name)
     return stored_count(spark, name)
 
 
+def _literal(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE FORMATTED {_quote(name)}").where(F.col("col_name") == "Location").collect()
+    return rows[0]["data_type"].rstrip("/")
+
+
+def _repoint_partitions(spark: SparkSession, name: str) -> None:
+    """Point every catalog partition of ``name`` at its folder under the table's location.
+
+    Renaming a table moves its folder, but a catalog that tracks partitions
+    keeps their old folders; dropping a table later deletes the folders its
+    partitions name.  Partition metadata is bounded by the partition count.
+    """
+    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if not parts:
+        return
+    base = _location(spark, name)
+    for (path,) in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect():
+        pairs = [kv.split("=", 1) for kv in path.split("/")]
+        spec = ", ".join(f"`{unquote(k)}` = {_literal(unquote(v))}" for k, v in pairs)
+        spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({spec}) SET LOCATION '{base}/{path}'")
+
+
 def insert_batch(df: DataFrame, name: str, schema: T.StructType | None = None) -> None:
     """Append ``df`` to the existing table ``name`` in one batch.
 

@@ -319,3 +319,13 @@ def _desc(v):
     if isinstance(v, int):
         return -v
     return tuple(-ord(ch) for ch in v) + (1,)
+
+
+def test_partitioned_table_survives_repeated_replacement(spark):
+    name = "edge_ns3.parts"
+    pipeline.prepare_namespaces(spark, TableNames(metrics=name))
+    for round_no in range(3):
+        rows = spark.range(30).select((F.col("id") + round_no).alias("v"), (F.col("id") % 4).alias("p"))
+        assert tables.replace_table(rows, name, partition_by=("p",)) == 30
+        got = sorted(r["v"] for r in spark.table(name).collect())
+        assert got == list(range(round_no, round_no + 30))
