@@ -36,6 +36,7 @@ from newsmetrics.operators.enrich import build_result
 from newsmetrics.operators.metrics import daily_sums, filter_countries_dates
 from newsmetrics.sources.archive import article_occurrences
 from newsmetrics.streaming.streams import (
+    trigger_settings,
     create_partitioned,
     merge_by_key,
     overwrite_partitions,
@@ -78,7 +79,7 @@ def _watched_keys(spark: SparkSession, params: MetricsParams) -> DataFrame:
 def start_result_stream(observations: DataFrame, pages: DataFrame, names: dict[str, str], checkpoint: str,
                         metrics_params: MetricsParams = MetricsParams(),
                         news_params: NewsParams = NewsParams(),
-                        result_params: ResultParams = ResultParams()) -> StreamingQuery:
+                        result_params: ResultParams = ResultParams(), trigger: dict | None = None) -> StreamingQuery:
     """Start the combined stream; ``names`` maps obs, news, keys and result to table names."""
     spark = observations.sparkSession
     create_partitioned(spark, names["obs"], OBS_LANDING, ["month", "batch_id"])
@@ -146,7 +147,7 @@ def start_result_stream(observations: DataFrame, pages: DataFrame, names: dict[s
         overwrite_partitions(merged.checkpoint(), names["result"])
 
     return (both.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger_settings(trigger)).start())
 
 
 def _news_with_period(tagged: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def test_fetch_on_executors_with_retries(spark):
     bodies = {(2020, 3): _body("a"), (2020, 4): _body("b")}
 
     def fetch(year, month, page):
-        # Stand-in for an HTTP call: month 5 never answers.
+        # Stand-in for an HTTP call; the URL and key below are made up for the test.
+        # Month 5 never answers.
         if month == 5:
             raise TimeoutError("no answer from https://archive.example/?api-key=SECRET")
         return 200, bodies[(year, month)]
