@@ -130,3 +130,30 @@ def test_golden_stored_refresh_twice(spark):
     news = spark.table(names.news)
     assert {r["created_at"] for r in news.collect()} == {when}
     assert news.where("snippet = 'a3'").first()["author"] is None
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_sum_overflow_fails(spark, ansi):
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        big = 2 ** 62
+        rows = [(f"K{i}", D(2020, 3, 1), "ES", "Spain", 0, big, 0, None, None, 0, None, LOADED) for i in range(3)]
+        with pytest.raises(Exception, match="64-bit"):
+            build_daily_metrics(spark.createDataFrame(rows, schemas.OBSERVATIONS)).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+
+
+def test_bad_publication_time_fails_news_load_and_keeps_old_table(spark):
+    names = TableNames(metrics="golden_bad.metrics", news="golden_bad.news", result="golden_bad.result")
+    when = dt.datetime(2024, 1, 1)
+    pipeline.full_refresh(_observations(spark), _pages(spark), names, load_time=when)
+    before = sorted(map(tuple, spark.table(names.news).collect()), key=repr)
+    # Invented article whose publication time has no offset, which the load must refuse.
+    bad = article("b1", "Spain travel", "World", "2020-03-01T08:00:00")
+    pages = spark.createDataFrame(PAGES + [(5, 2020, 3, 2, dt.datetime(2020, 4, 2), 200, envelope([bad]))],
+                                  schemas.ARCHIVE_PAGES)
+    with pytest.raises(Exception, match="published_at"):
+        pipeline.load_news(pages, names, load_time=when)
+    assert sorted(map(tuple, spark.table(names.news).collect()), key=repr) == before
