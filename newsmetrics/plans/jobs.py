@@ -428,3 +428,20 @@ def news_append_increment(spark: SparkSession, base_dir: str,
     tables.drop_table(spark, progress)
     incremental.news_append(pages, keys, table, progress, DEFAULT_CUTOFF, when, max_keys=bound)
     return spark.table(table).select(*[f.name for f in schemas.NEWS.fields])
+
+
+def result_from_landed_archive(spark: SparkSession, base_dir: str,
+                               table: str = "raw.archive_articles") -> DataFrame:
+    """The result built from the landed, period-partitioned article table.
+
+    Articles are landed once (as archive_unnest_load does); the build then
+    reads the landed table, where joining on the broadcast country-months
+    lets Spark prune the scan to the wanted archive periods instead of
+    parsing every response body again.
+    """
+    archive_unnest_load(spark, base_dir, table)
+    occurrences = spark.table(table)
+    metrics_df = _metrics(spark, base_dir)
+    keys = metrics.country_months(metrics_df)
+    news = articles.build_news(occurrences, keys, NewsParams(), pipeline.utc_now(), key_bound(MetricsParams()))
+    return enrich.build_result(metrics_df, news, ResultParams().slots)

@@ -50,6 +50,7 @@ CASES = {
     "country_mentions_all": (jobs.country_mentions_all, A.COUNTRY_MENTIONS_ALL_SQL),
     "country_cooccurrence": (jobs.country_cooccurrence, A.COUNTRY_COOCCURRENCE_SQL),
     "archive_unnest_load": (jobs.archive_unnest_load, A.ARCHIVE_UNNEST_LOAD_SQL),
+    "result_from_landed_archive": (jobs.result_from_landed_archive, A.RESULT_SQL),
 }
 
 

@@ -46,3 +46,8 @@ def test_result_build_has_no_python(spark, data_dir):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_landed_articles_are_pruned_by_period(spark, data_dir):
+    plan = _plan(jobs.result_from_landed_archive(spark, f"{data_dir}/sf0.001"))
+    assert "dynamicpruningexpression" in plan.lower()
