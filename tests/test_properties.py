@@ -45,3 +45,26 @@ def test_slots_fill_from_the_left_newest_first(spark, data_dir):
         present = [t for t in times if t is not None]
         assert present == sorted(present, reverse=True)
         assert all(t.date() == r[1] for t in present)
+
+
+@pytest.mark.parametrize("name", ["daily_sums", "result_in_memory", "pub_date_parse",
+                                  "late_arrival_profile", "rank_articles", "metrics_news_correlation"])
+def test_results_independent_of_session_settings(spark, data_dir, name):
+    from newsmetrics.operators import articles_sql as A
+    from newsmetrics.operators import metrics_sql as M
+    from newsmetrics.plans import jobs
+    from tests.compare import assert_same
+
+    sql = {"daily_sums": M.DAILY_SUMS_SQL, "result_in_memory": A.RESULT_SQL,
+           "pub_date_parse": A.PUB_DATE_PARSE_SQL, "late_arrival_profile": M.LATE_ARRIVAL_PROFILE_SQL,
+           "rank_articles": A.RANK_ARTICLES_SQL,
+           "metrics_news_correlation": A.METRICS_NEWS_CORRELATION_SQL}[name]
+    base = f"{data_dir}/sf0.01"
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(getattr(jobs, name)(spark, base), sql, base)
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
