@@ -329,3 +329,24 @@ def test_partitioned_table_survives_repeated_replacement(spark):
         assert tables.replace_table(rows, name, partition_by=("p",)) == 30
         got = sorted(r["v"] for r in spark.table(name).collect())
         assert got == list(range(round_no, round_no + 30))
+
+
+def test_news_from_current_versions_only(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    occ = archive.article_occurrences(src.read_archive_pages(spark, base))
+    rows = occ.select("article_id", "fetch_id", "doc_index", "fetched_at").collect()
+    current = {}
+    for r in rows:
+        if r["article_id"] is None:
+            continue
+        best = current.get(r["article_id"])
+        if best is None or (r["fetched_at"], r["fetch_id"], r["doc_index"]) > best:
+            current[r["article_id"]] = (r["fetched_at"], r["fetch_id"], r["doc_index"])
+    keep = {(v[1], v[2]) for v in current.values()} | {
+        (r["fetch_id"], r["doc_index"]) for r in rows if r["article_id"] is None}
+    kept = spark.createDataFrame(sorted(keep), "fetch_id long, doc_index int")
+    chosen = occ.join(kept, ["fetch_id", "doc_index"], "left_semi")
+    keys = metrics.country_months(jobs._metrics(spark, base))
+    want = articles.build_news(chosen, keys, load_time=T(2024, 1, 1)).drop("created_at")
+    got = jobs.news_load_dedup(spark, base, table="edge_dd.news").drop("created_at")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
