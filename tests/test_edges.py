@@ -350,3 +350,10 @@ def test_news_from_current_versions_only(spark, data_dir):
     want = articles.build_news(chosen, keys, load_time=T(2024, 1, 1)).drop("created_at")
     got = jobs.news_load_dedup(spark, base, table="edge_dd.news").drop("created_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_recreate_and_load_equals_news_load(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    got = jobs.news_recreate_and_load(spark, base).drop("created_at")
+    want = jobs._news(spark, base).drop("created_at")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
