@@ -22,8 +22,8 @@ SECONDS_PER_DAY = 86400.0
 def parse_offset_time(text: Column) -> Column:
     """ISO time with offset → zone-less UTC timestamp, NULL when not accepted.
 
-    The wall time must name a real calendar instant (2020-02-30 or hour 24
-    give NULL); offset hours run to 23 and minutes to 59.  A missing offset,
+    The wall time must name a real calendar instant (2020-02-30, hour 24 or
+    second 60 give NULL); offset hours run to 23 and minutes to 59.  A missing offset,
     fractional seconds or any other form gives NULL.  Once the pattern
     matches, every field sits at a fixed position, so the parts are cut with
     ``substr`` instead of one regular expression per part.
@@ -42,7 +42,8 @@ def parse_offset_time(text: Column) -> Column:
     offset_ok = zulu | ((off_h <= 23) & (off_m <= 59))
     offset_s = F.when(zulu, F.lit(0)).otherwise(sign * (off_h * 3600 + off_m * 60))
     utc = F.timestamp_add("SECOND", -offset_s, wall)
-    return F.when(ok & offset_ok & (part(1, 4) >= 1), utc)
+    # make_timestamp reads second 60 as the next minute; a real instant has 0-59.
+    return F.when(ok & offset_ok & (part(1, 4) >= 1) & (part(18, 2) <= 59), utc)
 
 
 def lag_days(day: Column, loaded_at: Column) -> Column:

@@ -21,7 +21,7 @@ def _utc(s: str) -> str:
         '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(Z|[+-][0-9]{{2}}:?[0-9]{{2}})')
       AND (substr({s}, 20, 1) = 'Z'
            OR (CAST(substr({s}, 21, 2) AS INT) <= 23 AND CAST(right({s}, 2) AS INT) <= 59))
-      AND CAST(substr({s}, 1, 4) AS INT) >= 1
+      AND CAST(substr({s}, 1, 4) AS INT) >= 1 AND CAST(substr({s}, 18, 2) AS INT) <= 59
     THEN try_strptime(substr({s}, 1, 19), '%Y-%m-%dT%H:%M:%S')
        - to_seconds(CASE WHEN substr({s}, 20, 1) = 'Z' THEN 0
                          ELSE (CASE WHEN substr({s}, 20, 1) = '-' THEN -1 ELSE 1 END)

@@ -29,6 +29,7 @@ T = dt.datetime
     ("2020-03-01T10:00:00.5Z", None),
     ("2020-03-01 10:00:00Z", None),
     ("2020-03-01T24:00:00Z", None),
+    ("2020-03-01T23:59:60Z", None),
     ("2020-03-01T10:00:00+0960", None),
     ("", None),
     (None, None),
