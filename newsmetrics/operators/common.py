@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
+LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
+
+
 def checked_sum(c: Column | str, what: str | None = None) -> Column:
-    """SUM that is NULL for an all-NULL group and fails on 64-bit overflow.
+    """SUM that is NULL for an all-NULL group and fails when the total leaves 64 bits.
 
-    ``try_sum`` returns NULL on overflow whatever the session's ANSI setting;
-    a NULL sum over a group that has values therefore means overflow and is
-    turned into an error instead of a silent NULL or a wrapped value.
+    Values are added as 38-digit decimals, so the total is exact whatever
+    the order of addition (and so whatever the partitioning); only the final
+    total is checked against the 64-bit range.  This holds under any ANSI
+    setting of the session.
     """
     c = F.col(c) if isinstance(c, str) else c
-    s = F.try_sum(c)
+    total = F.sum(c.cast("decimal(38,0)"))
     label = what or "a measure"
-    return F.when(s.isNull() & (F.count(c) > 0),
-                  F.raise_error(F.lit(f"sum of {label} is outside the 64-bit range"))
-                  ).otherwise(s)
+    outside = (total > F.lit(LONG_MAX)) | (total < F.lit(LONG_MIN))
+    return F.when(outside, F.raise_error(F.lit(f"sum of {label} is outside the 64-bit range"))
+                  ).otherwise(total.cast("long"))
 
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

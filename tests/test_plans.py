@@ -19,7 +19,7 @@ def test_metrics_filters_reach_the_scan(spark, data_dir):
     plan = _plan(jobs.daily_sums(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(date), In(country_name" in plan
     assert "GreaterThanOrEqual(date,2020-01-01)" in plan
-    assert "partial_try_sum" in plan
+    assert "partial_sum" in plan and "HashAggregate" in plan and "SortAggregate" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
