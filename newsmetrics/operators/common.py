@@ -28,6 +28,14 @@ def checked_sum(c: Column | str, what: str | None = None) -> Column:
                   ).otherwise(total.cast("long"))
 
 
+def checked_window_sum(c: Column, window, what: str) -> Column:
+    """Window SUM with the same exactness and 64-bit check as ``checked_sum``."""
+    total = F.sum(c.cast("decimal(38,0)")).over(window)
+    outside = (total > F.lit(LONG_MAX)) | (total < F.lit(LONG_MIN))
+    return F.when(outside, F.raise_error(F.lit(f"sum of {what} is outside the 64-bit range"))
+                  ).otherwise(total.cast("long"))
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 

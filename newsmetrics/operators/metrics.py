@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmetrics.config import MetricsParams
-from newsmetrics.operators.common import broadcast_if_bounded, checked_sum, latest_deliveries
+from newsmetrics.operators.common import (
+    broadcast_if_bounded,
+    checked_sum,
+    checked_window_sum,
+    latest_deliveries,
+)
 
 METRIC_KEYS = ("country_name", "country_code", "date")
 
@@ -94,8 +99,8 @@ def rolling_7d(metrics: DataFrame) -> DataFrame:
     w = _by_country().rangeBetween(-6, 0)
     return metrics.select(
         *METRIC_KEYS,
-        F.sum("total_new_confirmed").over(w).alias("confirmed_7d"),
-        F.sum("total_new_deceased").over(w).alias("deceased_7d"),
+        checked_window_sum(F.col("total_new_confirmed"), w, "confirmed").alias("confirmed_7d"),
+        checked_window_sum(F.col("total_new_deceased"), w, "deceased").alias("deceased_7d"),
     )
 
 
@@ -117,7 +122,7 @@ def cumulative(metrics: DataFrame) -> DataFrame:
     w = _by_country().rangeBetween(Window.unboundedPreceding, 0)
 
     def run(c: str):
-        return F.sum(F.coalesce(F.col(c), F.lit(0).cast("long"))).over(w)
+        return checked_window_sum(F.coalesce(F.col(c), F.lit(0).cast("long")), w, c)
 
     return metrics.select(
         *METRIC_KEYS,
@@ -166,8 +171,8 @@ def vaccination_coverage(observations: DataFrame, locations: DataFrame) -> DataF
          .rangeBetween(Window.unboundedPreceding, 0))
     cum = latest.select(
         "location_key", "date",
-        F.sum(F.coalesce(F.col("new_persons_vaccinated"), F.lit(0).cast("long"))).over(w)
-        .alias("cum_vaccinated"))
+        checked_window_sum(F.coalesce(F.col("new_persons_vaccinated"), F.lit(0).cast("long")), w,
+                           "vaccinated").alias("cum_vaccinated"))
     pops = broadcast_if_bounded(locations.select(
         F.col("location_key").alias("__pop_key"), "population"))
     joined = cum.join(pops, cum["location_key"] == pops["__pop_key"], "left")
