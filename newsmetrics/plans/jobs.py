@@ -53,79 +53,98 @@ def _news(spark: SparkSession, base_dir: str, load_time: dt.datetime | None = No
 # ----------------------------------------------------------- observations
 
 def scan_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The six observation columns the metrics use, from every delivered row."""
     return src.scan_observations(_obs(spark, base_dir))
 
 
 def filter_countries_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observation rows of the watched countries (exact names) within the date range."""
     return metrics.filter_countries_dates(src.scan_observations(_obs(spark, base_dir)))
 
 
 def daily_sums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily confirmed, deceased and first-dose sums per country name, code and day."""
     return _metrics(spark, base_dir)
 
 
 def country_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country-months with metrics: which archive months to read for which countries."""
     return metrics.country_months(_metrics(spark, base_dir))
 
 
 def metrics_by_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily metrics ordered by date, oldest first."""
     return metrics.metrics_by_date(_metrics(spark, base_dir))
 
 
 def metrics_rolling_7d(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-calendar-day rolling sums of confirmed cases and deaths."""
     return metrics.rolling_7d(_metrics(spark, base_dir))
 
 
 def metrics_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly totals of the daily metrics per country name and code."""
     return metrics.monthly(_metrics(spark, base_dir))
 
 
 def metrics_cumulative(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running totals per country name and code, by date."""
     return metrics.cumulative(_metrics(spark, base_dir))
 
 
 def per_capita_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily confirmed cases and deaths per 100,000 residents."""
     return metrics.per_capita(_metrics(spark, base_dir), src.read_locations(spark, base_dir))
 
 
 def vaccination_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each country's population given a first dose, over time."""
     return metrics.vaccination_coverage(_obs(spark, base_dir), src.read_locations(spark, base_dir))
 
 
 def level_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """National daily confirmed counts against the sum of their regions."""
     return metrics.level_consistency(_obs(spark, base_dir))
 
 
 def daily_metrics_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily metrics counting only the latest delivery of each location-day."""
     return metrics.daily_metrics_latest(_obs(spark, base_dir))
 
 
 def latest_observations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest delivery of every location-day, all columns."""
     obs = _obs(spark, base_dir)
     return latest_deliveries(obs).select(*obs.columns)
 
 
 def name_code_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country codes whose rows carry more than one spelling of the name."""
     return quality.name_code_variants(_obs(spark, base_dir))
 
 
 def negative_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Negative confirmed-case corrections per country code and month."""
     return quality.negative_corrections(_obs(spark, base_dir))
 
 
 def observation_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location-days delivered more than once, copies versus restatements."""
     return quality.observation_duplicates(_obs(spark, base_dir))
 
 
 def late_arrival_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late rows arrive, per country code and month of their day."""
     return quality.late_arrival_profile(_obs(spark, base_dir))
 
 
 def orphan_observation_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observation location keys missing from the location index."""
     return quality.orphan_observation_keys(_obs(spark, base_dir), src.read_locations(spark, base_dir))
 
 
 def approx_reporting_locations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct reporting locations per country code and day."""
     obs = _obs(spark, base_dir).where(F.col("country_code").isNotNull())
     return obs.groupBy("country_code", "date").agg(
         F.approx_count_distinct("location_key", 0.01).alias("locations_estimate"))
@@ -156,47 +175,57 @@ def archive_unnest_load(spark: SparkSession, base_dir: str, table: str = "raw.ar
 
 
 def archive_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per wanted archive month: responses, usable ones, articles and a status."""
     wanted = metrics.country_months(_metrics(spark, base_dir)).select(
         F.col("year").alias("period_year"), F.col("month").alias("period_month")).distinct()
     return quality.archive_status(wanted, _pages(spark, base_dir))
 
 
 def pages_to_refetch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive pages that never returned a usable response, with their last attempt."""
     return quality.pages_to_refetch(_pages(spark, base_dir))
 
 
 def period_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive location of each wanted month, month not zero-padded."""
     wanted = metrics.country_months(_metrics(spark, base_dir)).select(
         F.col("year").alias("period_year"), F.col("month").alias("period_month")).distinct()
     return archive_src.period_paths(wanted)
 
 
 def pub_date_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every article's raw publication time with its UTC time and day."""
     return articles.pub_date_parse(_occurrences(spark, base_dir))
 
 
 def filter_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Article occurrences whose text contains a travel topic term."""
     return articles.filter_topics(_occurrences(spark, base_dir)).select(
         "fetch_id", "doc_index", "period_year", "period_month", "article_id")
 
 
 def topic_term_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences and distinct articles each topic term hits."""
     return articles.topic_term_hits(_occurrences(spark, base_dir))
 
 
 def section_topic_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per archive section: occurrences and topic matches."""
     return articles.section_topic_breakdown(_occurrences(spark, base_dir))
 
 
 def keyword_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct articles per keyword (name, value) across the archive."""
     return articles.keyword_counts(_occurrences(spark, base_dir))
 
 
 def article_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One current copy per article id, with counts of copies and versions."""
     return articles.article_versions(_occurrences(spark, base_dir))
 
 
 def locations_as_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location record as JSON text, every field included."""
     loc = src.read_locations(spark, base_dir)
     return loc.select("location_key",
                       F.to_json(F.struct(*loc.columns), {"ignoreNullFields": "false"}).alias("json"))
@@ -205,23 +234,28 @@ def locations_as_json(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- news
 
 def tag_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Topic-matching articles paired with the metrics countries of their month they name."""
     return _tagged(spark, base_dir).select(
         "fetch_id", "doc_index", "country_name", "period_year", "period_month", "article_id")
 
 
 def news_date_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tagged articles whose publication time is missing or not accepted."""
     return articles.news_date_quarantine(_tagged(spark, base_dir))
 
 
 def rank_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """News rows numbered per country and day, newest first."""
     return enrich.rank_articles(_news(spark, base_dir))
 
 
 def top_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three latest news rows of each country and day."""
     return enrich.top_articles(_news(spark, base_dir), 3)
 
 
 def attach_nth_article(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each metrics day with its latest news row (NULL when none)."""
     return enrich.attach_nth_article(_metrics(spark, base_dir), _news(spark, base_dir), 1)
 
 
@@ -231,46 +265,57 @@ def result_in_memory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def result_declared_form(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The result with slot word counts and times as text."""
     return enrich.result_declared_form(result_in_memory(spark, base_dir))
 
 
 def mentions_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tagged pairs and distinct articles per country and archive month."""
     return newsviews.mentions_monthly(_tagged(spark, base_dir))
 
 
 def approx_distinct_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct tagged articles per country and archive month."""
     return newsviews.approx_distinct_articles(_tagged(spark, base_dir))
 
 
 def multi_country_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Article occurrences tagged with two or more countries."""
     return newsviews.multi_country_articles(_tagged(spark, base_dir))
 
 
 def news_without_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """News rows whose country has no metrics on their publication day."""
     return newsviews.news_without_metrics(_news(spark, base_dir), _metrics(spark, base_dir))
 
 
 def days_without_news(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Metrics days without any tagged travel news."""
     return newsviews.days_without_news(_metrics(spark, base_dir), _news(spark, base_dir))
 
 
 def author_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """News rows, countries and publication span per byline."""
     return newsviews.author_activity(_news(spark, base_dir))
 
 
 def top_news_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each country's five days with the most travel news."""
     return newsviews.top_news_days(_news(spark, base_dir), 5)
 
 
 def metrics_news_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country: correlation of daily cases with that day's news count."""
     return newsviews.metrics_news_correlation(_metrics(spark, base_dir), _news(spark, base_dir))
 
 
 def word_count_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """News length statistics per country and publication month."""
     return newsviews.word_count_stats(_news(spark, base_dir))
 
 
 def approx_word_count_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of news length per country."""
     return newsviews.approx_word_count_quantiles(_news(spark, base_dir))
 
 
@@ -310,12 +355,14 @@ def news_load_dedup(spark: SparkSession, base_dir: str, table: str = "raw.news_2
 # ---------------------------------------------------------- stored builds
 
 def daily_metrics_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the daily metrics table; return it."""
     names = TableNames()
     pipeline.load_daily_metrics(_obs(spark, base_dir), names)
     return spark.table(names.metrics)
 
 
 def news_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store metrics, then build and store news from them; return the news table."""
     names = TableNames()
     pipeline.load_daily_metrics(_obs(spark, base_dir), names)
     pipeline.load_news(_pages(spark, base_dir), names, NewsParams(), pipeline.utc_now())
@@ -323,6 +370,7 @@ def news_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def result_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store metrics, news and the result; return the stored result."""
     names = TableNames()
     pipeline.load_daily_metrics(_obs(spark, base_dir), names)
     pipeline.load_news(_pages(spark, base_dir), names, NewsParams(), pipeline.utc_now())
@@ -331,15 +379,18 @@ def result_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh metrics, news and result in order; return the stored result."""
     return pipeline.full_refresh(_obs(spark, base_dir), _pages(spark, base_dir))
 
 
 def result_digest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored result's keys, totals and each slot's snippet and time."""
     full_refresh(spark, base_dir)
     return enrich.result_digest(spark.table(TableNames().result))
 
 
 def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the three stored tables after a refresh."""
     names = TableNames()
     full_refresh(spark, base_dir)
     return tables.row_counts(spark, [names.metrics, names.news, names.result])
@@ -378,12 +429,14 @@ def drop_tables_cleanup(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------- mentions and duplicates
 
 def country_mentions_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every indexed country each archive article names."""
     from newsmetrics.operators import mentions
     names = mentions.country_names(src.read_locations(spark, base_dir))
     return mentions.country_mentions(_occurrences(spark, base_dir), names)
 
 
 def country_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Articles naming each pair of countries together."""
     from newsmetrics.operators import mentions
     occ = _occurrences(spark, base_dir)
     names = mentions.country_names(src.read_locations(spark, base_dir))
@@ -391,6 +444,7 @@ def country_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_article_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of article copies linked by shared ids or URLs."""
     from newsmetrics.operators import graph
     return graph.duplicate_article_groups(_occurrences(spark, base_dir))
 
