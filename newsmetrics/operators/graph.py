@@ -1,19 +1,14 @@
 """Groups of archive article copies: connected components over shared ids and URLs.
 
 Two occurrences are linked when they share a string ``_id`` or a string
-``web_url``.  The graph is kept bipartite (occurrence - key) so a key shared
-by many copies is one node with many edges, never all pairs of its copies.
-Components come from min-label propagation: every occurrence starts with
-its own (fetch_id, doc_index) as label; each round a key takes the least
-label of its occurrences and each occurrence the least label of its keys.
-When no label changes, each occurrence carries the least member of its
-component.  The label table is checkpointed every round to cut lineage.
+``web_url``.  Each occurrence is linked to the least occurrence of each of
+its keys, so a key shared by many copies gives one link per copy, never all
+pairs of copies; the components of these links are the groups.
 
 Scale: the per-key minimum is a partially aggregated groupBy, so a key held
 by a third of all copies costs one row per map task before the shuffle;
-joining that key's label back onto its edges is a skewed join that adaptive
-execution splits.  Rounds grow with the longest chain of links, not with
-the data size.
+joining it back onto the key's rows is a skewed join that adaptive execution
+splits.  Rounds grow with the logarithm of the longest chain of links.
 """
 
 from __future__ import annotations
@@ -22,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmetrics.functions.jsonfields import article_variant, string_field
-
-MAX_ROUNDS = 200
+from newsmetrics.operators.components import connected_components
 
 
 def occurrence_keys(occurrences: DataFrame) -> DataFrame:
@@ -40,22 +34,15 @@ def occurrence_keys(occurrences: DataFrame) -> DataFrame:
     return edges.where(F.col("key").isNotNull())
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_groups(edges: DataFrame) -> DataFrame:
     """Least member of each occurrence's component: (fetch_id, doc_index, label struct)."""
     node = F.struct(F.col("fetch_id").alias("f"), F.col("doc_index").alias("d"))
     edges = edges.select(node.alias("node"), "key").checkpoint()
-    labels = edges.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = (edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label")))
-        fresh = (edges.join(key_label, "key").groupBy("node").agg(F.min("label").alias("label"))
-                 .checkpoint())
-        changed = (fresh.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = fresh
-        if changed == 0:
-            return labels.select(F.col("node.f").alias("fetch_id"), F.col("node.d").alias("doc_index"),
-                                 "label")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
+    first = edges.groupBy("key").agg(F.min("node").alias("first"))
+    roots = connected_components(edges.join(first, "key"), "node", "first")
+    nodes = edges.select("node").distinct().join(roots, "node", "left")
+    return nodes.select(F.col("node.f").alias("fetch_id"), F.col("node.d").alias("doc_index"),
+                        F.coalesce("root", "node").alias("label"))
 
 
 def duplicate_article_groups(occurrences: DataFrame) -> DataFrame:
