@@ -105,18 +105,27 @@ def _leaders(threshold: float):
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, ids, signs = None, [], np.zeros((16, HASHES), np.uint8)
+        group = np.zeros(0, np.int64)
         for batch in batches:
             out = []
             members = zip(*(batch.column(c).to_pylist() for c in ("bucket", "block", "blocks", "id", "signature")))
             for bucket, block, blocks, row, signature in members:
                 if (bucket, block) != current:
-                    current, ids = (bucket, block), []
+                    current, ids, group = (bucket, block), [], np.zeros(0, np.int64)
                 sign = np.frombuffer(signature, np.uint8)
                 if ids:
                     alike = (signs[:len(ids)] == sign).mean(axis=1)
-                    out.extend((None, row, ids[k]) for k in np.flatnonzero(alike >= touches))
+                    near = np.flatnonzero(alike >= touches)
+                    # One link for each group of leaders that is not linked yet.
+                    groups, first = np.unique(group[near], return_index=True)
+                    out.extend((None, row, ids[k]) for k in near[first])
+                    if len(groups) > 1:
+                        group[np.isin(group, groups)] = groups[0]
                     if alike.max() >= joins:
                         continue
+                    group = np.append(group, groups[0] if len(groups) else len(ids))
+                else:
+                    group = np.zeros(1, np.int64)
                 if len(ids) == len(signs):
                     signs = np.concatenate([signs, np.zeros_like(signs)])
                 signs[len(ids)] = sign
