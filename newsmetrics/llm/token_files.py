@@ -21,6 +21,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -121,6 +122,12 @@ class TextEncoder:
         return np.searchsorted(self.hashes, hashes)
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str, width: int) -> TextEncoder:
+    """The encoder of this Python worker, which later tasks find with its pieces."""
+    return TextEncoder(tokenizer_path, width)
+
+
 def id_width(tokenizer_path: str) -> int:
     """Bytes needed for one id of the tokenizer's vocabulary."""
     from tokenizers import Tokenizer
@@ -207,7 +214,7 @@ def _writer(folder: str, tokenizer_path: str, width: int, end_id: int):
     end = end_id.to_bytes(width, "little")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(tokenizer_path, width), TaskContext.get().partitionId()
+        encoder, part = _encoder(tokenizer_path, width), TaskContext.get().partitionId()
         rows = ((row, ids.tobytes() + end) for batch in batches
                 for row, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))))
         first = next(rows, None)
