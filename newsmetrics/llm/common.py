@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmetrics.session import fresh_dir
@@ -36,17 +36,14 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: int,
-                    id_col: str = "doc_id", columns: tuple[str, ...] = ("text",)) -> list[Row]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: int, id_col: str = "doc_id") -> DataFrame:
     """About ``rows`` labelled documents at most, chosen by a hash of their identifiers.
 
     Only the chosen identifiers are broadcast, so texts are neither shuffled nor
-    sorted.  Rows come back in identifier order, as (label, *columns).
+    sorted.  Returns ``__id``, ``__label`` and the columns of ``docs``.
     """
     known = labels.select(F.col(id_col).alias("__id"), F.col(label_col).cast("int").alias("__label")).where("__id IS NOT NULL AND __label IS NOT NULL")
     total = known.count()
     if total > rows:
         known = known.where(F.pmod(F.xxhash64("__id"), F.lit(1 << 30)) < (rows << 30) // total)
-    chosen = docs.join(F.broadcast(known.dropDuplicates(["__id"])), F.col(id_col) == F.col("__id"))
-    found = chosen.select("__id", "__label", *columns).collect()
-    return [Row(*r[1:]) for r in sorted(found, key=lambda r: (r[0], str(r[2])))]
+    return docs.join(F.broadcast(known.dropDuplicates(["__id"])), F.col(id_col) == F.col("__id"))

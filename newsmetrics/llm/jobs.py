@@ -29,8 +29,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
     labels = read_table(spark, folder, "labels").where(~held_out)
-    rows = labelled_sample(docs, labels, "toxic", toxicity.FIT_DOCUMENTS)
-    model = toxicity.fit_toxicity([r[1] for r in rows], [r[0] for r in rows])
+    sample = labelled_sample(docs, labels, "toxic", toxicity.FIT_DOCUMENTS)
+    rows = sorted(sample.select("__id", "__label", F.coalesce("text", F.lit(""))).collect())
+    model = toxicity.fit_toxicity([r[2] for r in rows], [r[1] for r in rows])
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -133,14 +133,27 @@ def _views(texts: list | pa.Array, source: list, lang: list, n_chars: list) -> l
     return [text_features(texts), metadata_features(source, lang, n_chars)]
 
 
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        row, label, text, source, lang, size = batch.columns
+        views = [pa.array(list(v), pa.list_(pa.float64())) for v in _views(text, source.to_pylist(), lang.to_pylist(), size.to_pylist())]
+        yield pa.RecordBatch.from_arrays([row, label, *views], names=["id", "label", "content", "metadata"])
+
+
+def _sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Features of both views and labels of a bounded sample; texts stay on the executors."""
+    chosen = labelled_sample(docs, labels, label_col, rows).select(F.col("__id").cast("long"), "__label", "text", *_METADATA)
+    found = sorted(chosen.mapInArrow(_describe, "id long, label int, content array<double>, metadata array<double>").collect())
+    empty = [x[:0] for x in _views([""], [None], [None], [None])]
+    views = [np.array([r[k] for r in found]) for k in (2, 3)] if found else empty
+    return views, np.array([r[1] for r in found], np.int64)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> QualityModel:
     """Learn from bounded samples of labelled and unlabelled documents."""
-    columns = ("text", *_METADATA)
-    known = labelled_sample(docs, labels, label_col, FIT_DOCUMENTS, columns=columns)
+    known, y = _sample(docs, labels, label_col, FIT_DOCUMENTS)
     others = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").withColumn(label_col, F.lit(0))
-    more = labelled_sample(docs, others, label_col, FIT_UNLABELLED, columns=columns)
-    part = lambda rows: _views(*([r[i] for r in rows] for i in range(1, 5)))
-    return co_train(part(known), np.array([r[0] for r in known], np.int64), part(more))
+    return co_train(known, y, _sample(docs, others, label_col, FIT_UNLABELLED)[0])
 
 
 def _score(shared, name: str):
