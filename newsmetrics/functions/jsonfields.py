@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ENVELOPE_SCHEMA = "response struct<docs: array<string>>"
+ENVELOPE_SCHEMA = "array<struct<response: struct<docs: array<string>>>>"
 
 
 def response_docs(body: Column) -> Column:
     """Array of article JSON texts, or NULL when the body is not a usable response."""
-    return F.from_json(body, ENVELOPE_SCHEMA).getField("response").getField("docs")
+    # Read as the only element of an array: a parser would otherwise stop at the object's end and accept what follows.
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ENVELOPE_SCHEMA)
+    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)).getField("response").getField("docs"))
 
 
 def is_good_response(body: Column) -> Column:

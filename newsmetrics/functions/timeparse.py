@@ -7,6 +7,8 @@ times are built with ``try_make_timestamp_ntz`` and shifted by whole seconds.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,5 +50,12 @@ def parse_offset_time(text: Column) -> Column:
 
 def lag_days(day: Column, loaded_at: Column) -> Column:
     """Days, as a real number, from the start of ``day`` to ``loaded_at``."""
-    start = day.cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", start, loaded_at) / F.lit(SECONDS_PER_DAY * 1e6)
+    # Read off the clock instead of subtracted, which would go through the session's time zone.
+    clock = (F.hour(loaded_at) * 60 + F.minute(loaded_at)).cast("long") * 60_000_000 + (F.date_part(F.lit("SECOND"), loaded_at) * 1_000_000).cast("long")
+    days = F.datediff(loaded_at.cast("date"), day).cast("long")
+    return (days * SECONDS_PER_DAY * 1_000_000 + clock) / F.lit(SECONDS_PER_DAY * 1e6)
+
+
+def wall_time(value: datetime) -> Column:
+    """A zone-less timestamp literal that means the same in every session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -23,7 +23,7 @@ from newsmetrics.functions.jsonfields import (
     text_field,
 )
 from newsmetrics.functions.text import contains_any, lowered
-from newsmetrics.functions.timeparse import parse_offset_time
+from newsmetrics.functions.timeparse import parse_offset_time, wall_time
 from newsmetrics.operators.common import broadcast_if_bounded
 
 OCCURRENCE_KEY = ("fetch_id", "doc_index")
@@ -84,7 +84,7 @@ def news_rows(tagged: DataFrame, load_time: dt.datetime | None = None) -> DataFr
     one value for the whole run.  Each article is parsed once; the fields
     are read from that parsed value.
     """
-    created = (F.lit(load_time).cast("timestamp_ntz") if load_time is not None
+    created = (wall_time(load_time) if load_time is not None
                else F.current_timestamp().cast("timestamp_ntz"))
     parsed = tagged.select("country_name", article_variant(F.col("doc")).alias("__v"))
     v = F.col("__v")

@@ -185,10 +185,9 @@ def vaccination_coverage(observations: DataFrame, locations: DataFrame) -> DataF
 
 def level_consistency(observations: DataFrame) -> DataFrame:
     """National daily confirmed count against the sum of its regions, on days with both."""
-    rows = observations.where(
-        F.col("country_code").isNotNull() & F.col("aggregation_level").isin(0, 1)
-    ).select("location_key", "date", "loaded_at", "country_code", "aggregation_level", "new_confirmed")
-    latest = latest_deliveries(rows, ["loaded_at", "country_code", "aggregation_level", "new_confirmed"])
+    # The latest delivery counts even if it lacks a country code, so rows are filtered after it is found.
+    latest = latest_deliveries(observations, ["loaded_at", "country_code", "aggregation_level", "new_confirmed"])
+    latest = latest.where(F.col("country_code").isNotNull() & F.col("aggregation_level").isin(0, 1))
     lvl = F.col("aggregation_level")
     agg = latest.groupBy("country_code", "date").agg(
         F.count(F.when(lvl == 0, F.lit(1))).alias("__n0"),

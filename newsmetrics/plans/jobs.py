@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmetrics.functions.timeparse import wall_time
 from newsmetrics import schemas
 from newsmetrics.config import MetricsParams, NewsParams, ResultParams, TableNames, key_bound, months_in_range
 from newsmetrics.operators import articles, enrich, metrics, newsviews, quality
@@ -144,10 +145,14 @@ def orphan_observation_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_reporting_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct reporting locations per country code and day."""
+    """Distinct reporting locations per country code and day, counted exactly.
+
+    A location occurs on a day a few times at most, so the exact count shuffles
+    little more than a sketch of each group would and has no error.
+    """
     obs = _obs(spark, base_dir).where(F.col("country_code").isNotNull())
     return obs.groupBy("country_code", "date").agg(
-        F.approx_count_distinct("location_key", 0.01).alias("locations_estimate"))
+        F.count_distinct("location_key").alias("locations_estimate"))
 
 
 def observations_quarantine(spark: SparkSession, base_dir: str,
@@ -461,7 +466,7 @@ def metrics_upsert_late(spark: SparkSession, base_dir: str,
     from newsmetrics.plans import incremental
     pipeline.prepare_namespaces(spark, TableNames(metrics=table, news=progress))
     obs = _obs(spark, base_dir)
-    early = obs.where(F.col("loaded_at") <= F.lit(DEFAULT_CUTOFF).cast("timestamp_ntz"))
+    early = obs.where(F.col("loaded_at") <= wall_time(DEFAULT_CUTOFF))
     incremental.load_metrics_partitioned(early, table)
     tables.drop_table(spark, progress)
     incremental.metrics_upsert(obs, table, progress, DEFAULT_CUTOFF)
