@@ -79,23 +79,18 @@ def drop_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"DROP DATABASE IF EXISTS {_quote(namespace)} CASCADE")
 
 
-def cluster_for_write(df: DataFrame, partition_by: Sequence[str], spread: int = 1) -> DataFrame:
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Group rows by their table partition before a partitioned write.
 
     Without this every task writes one file into every partition it holds
-    rows for.  ``spread`` > 1 splits each partition's rows over that many
-    tasks by a hash of the whole row, so one heavy partition value (a busy
-    archive month) does not end up in a single task.
+    rows for.  Adaptive execution splits a partition value with many rows over
+    several tasks, so the largest one never ends up in a single task.
     """
-    cols = [F.col(c) for c in partition_by]
-    if spread > 1:
-        cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
-    return df.repartition(*cols)
+    return df.hint("rebalance", *[F.col(c) for c in partition_by]) if partition_by else df
 
 
 def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
-                  partition_by: Sequence[str] = (), dynamic_partitions: bool = False,
-                  spread: int = 1) -> int:
+                  partition_by: Sequence[str] = (), dynamic_partitions: bool = False) -> int:
     """Replace the contents of table ``name`` with ``df``; return the stored row count.
 
     With ``schema`` the rows are first held to it (types, order, required
@@ -114,7 +109,7 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     previous = f"{ns}.{tbl}__previous_{tag}"
     rows = conform(df, schema, name) if schema is not None else df
     if partition_by:
-        rows = cluster_for_write(rows, partition_by, spread)
+        rows = cluster_for_write(rows, partition_by)
     writer = rows.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
