@@ -83,9 +83,13 @@ class Landmarks:
     def match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Words with a kernel value of at least FLOOR for some landmark, and those values.
 
-        A cheap upper bound (best landmark per triple, least possible norm)
-        rules most words out before the values are computed.
+        Words are compared a few thousand at a time, which bounds the memory.
         """
+        parts = [self._match(data, starts[i:i + 5000], ends[i:i + 5000]) for i in range(0, max(1, len(starts)), 5000)]
+        return np.concatenate([near + 5000 * k for k, (near, _) in enumerate(parts)]), np.concatenate([kernel for _, kernel in parts])
+
+    def _match(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A cheap upper bound (best landmark per triple, least possible norm) rules most words out first."""
         word, code, weight = _triples(data, starts, ends)
         bound = np.bincount(word, weight * self.most[code], len(starts))
         norm = np.sqrt(np.bincount(word, weight ** 2, len(starts)))
@@ -96,7 +100,8 @@ class Landmarks:
         kernel = np.zeros((len(likely), self.table.shape[1]))
         firsts = np.flatnonzero(np.diff(word, prepend=-1))
         kernel[word[firsts]] = np.add.reduceat(value.astype(np.float32)[:, None] * self.table[code], firsts, axis=0)
-        return likely, np.where(kernel >= FLOOR, kernel, 0) ** SHARPNESS
+        some = kernel.max(axis=1) >= FLOOR
+        return likely[some], np.where(kernel[some] >= FLOOR, kernel[some], 0) ** SHARPNESS
 
 
 def sentence_matches(block: W.Block, landmarks: Landmarks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,10 +137,11 @@ def choose_landmarks(texts: list[str], toxic: np.ndarray, count: int = LANDMARKS
     bad = sorted((w for w in seen[1] if seen[1][w] / share[1] > 3 * seen[0][w] / share[0]), key=lambda w: (-lift(w), w))[:2 * count // 3]
     if not bad:
         return []
-    clean = [w for w in seen[0] if w not in bad and lift(w) <= 0]
-    ends = np.cumsum([len(w) for w in clean])
-    near, kernel = Landmarks.of(bad).match(np.frombuffer(b"".join(clean), np.uint8), ends - [len(w) for w in clean], ends) if clean else ([], np.zeros((0, 1)))
-    close = sorted(((-k.max() * seen[0][clean[i]], clean[i]) for i, k in zip(near, kernel)))
+    chosen = set(bad)
+    clean = [w for w in seen[0] if w not in chosen and lift(w) <= 0]
+    ends = np.cumsum([len(w) for w in clean], dtype=np.int64)
+    near, kernel = Landmarks.of(bad).match(np.frombuffer(b"".join(clean), np.uint8), ends - np.array([len(w) for w in clean], np.int64), ends)
+    close = sorted((-k.max() * seen[0][clean[n]], clean[n]) for n, k in zip(near, kernel))
     return bad + [w for _, w in close[:count - len(bad)]]
 
 
