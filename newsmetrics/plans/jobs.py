@@ -9,6 +9,7 @@ return the stored table as read back from the catalog.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,20 @@ def _occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive_src.article_occurrences(_pages(spark, base_dir))
 
 
+def _wanted_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Responses of the months that can have metrics; no other period yields news."""
+    params = MetricsParams()
+    return archive_src.pages_in_months(_pages(spark, base_dir), months_in_range(params.date_from, params.date_to))
+
+
 def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.build_daily_metrics(_obs(spark, base_dir))
 
 
 def _tagged(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = metrics.country_months(_metrics(spark, base_dir))
-    return articles.tag_articles(articles.filter_topics(_occurrences(spark, base_dir)), keys,
+    occurrences = archive_src.article_occurrences(_wanted_pages(spark, base_dir))
+    return articles.tag_articles(articles.filter_topics(occurrences), keys,
                                  key_bound(MetricsParams()))
 
 
@@ -156,11 +164,16 @@ def approx_reporting_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def observations_quarantine(spark: SparkSession, base_dir: str,
-                            table: str = "raw.observations_quarantine") -> DataFrame:
-    """Write observations lacking a required country column to a side table and return them."""
-    pipeline.prepare_namespaces(spark, TableNames(metrics=table))
-    bad, _good = quality.split_quarantine(_obs(spark, base_dir))
+                            table: str = "raw.observations_quarantine",
+                            usable: str = "raw.observations_usable") -> DataFrame:
+    """Store observations lacking a required country column in a side table and return them.
+
+    The other rows go on, unchanged, to the table ``usable``.
+    """
+    pipeline.prepare_namespaces(spark, TableNames(metrics=table, news=usable))
+    bad, good = quality.split_quarantine(_obs(spark, base_dir))
     tables.replace_table(bad, table)
+    tables.replace_table(good, usable)
     return spark.table(table)
 
 
@@ -178,7 +191,7 @@ def archive_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wanted archive month: responses, usable ones, articles and a status."""
     wanted = metrics.country_months(_metrics(spark, base_dir)).select(
         F.col("year").alias("period_year"), F.col("month").alias("period_month")).distinct()
-    return quality.archive_status(wanted, _pages(spark, base_dir))
+    return quality.archive_status(wanted, _wanted_pages(spark, base_dir))
 
 
 def pages_to_refetch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,7 +346,7 @@ def news_union_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
     periods = months_in_range(params.date_from, params.date_to)
     batches = []
     for y, m in periods:
-        part = pages.where((F.col("period_year") == y) & (F.col("period_month") == m))
+        part = archive_src.pages_in_months(pages, [(y, m)])
         batches.append(articles.build_news(archive_src.article_occurrences(part), keys, NewsParams(), when,
                                            key_bound(params)))
     out = batches[0]
@@ -401,7 +414,8 @@ def news_recreate_and_load(spark: SparkSession, base_dir: str) -> DataFrame:
     names = TableNames()
     pipeline.load_daily_metrics(_obs(spark, base_dir), names)
     tables.recreate_table(spark, names.news, schemas.NEWS)
-    news = articles.build_news(_occurrences(spark, base_dir), pipeline.stored_keys(spark, names),
+    occurrences = archive_src.article_occurrences(_wanted_pages(spark, base_dir))
+    news = articles.build_news(occurrences, pipeline.stored_keys(spark, names),
                                NewsParams(), pipeline.utc_now(), key_bound(MetricsParams()))
     tables.insert_batch(news, names.news, schemas.NEWS)
     return spark.table(names.news)
@@ -475,7 +489,7 @@ def news_append_increment(spark: SparkSession, base_dir: str,
     from newsmetrics.plans import incremental
     pipeline.prepare_namespaces(spark, TableNames(metrics=table, news=progress))
     keys = metrics.country_months(_metrics(spark, base_dir))
-    pages = _pages(spark, base_dir)
+    pages = _wanted_pages(spark, base_dir)
     when = pipeline.utc_now()
     bound = key_bound(MetricsParams())
     incremental.load_news_partitioned(pages, keys, table, DEFAULT_CUTOFF, when, max_keys=bound)
@@ -484,18 +498,19 @@ def news_append_increment(spark: SparkSession, base_dir: str,
     return spark.table(table).select(*[f.name for f in schemas.NEWS.fields])
 
 
-def result_from_landed_archive(spark: SparkSession, base_dir: str,
-                               table: str = "raw.archive_articles") -> DataFrame:
-    """The result built from the landed, period-partitioned article table.
+def result_from_landed_archive(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """The result built from a landed, period-partitioned article table.
 
-    Articles are landed once (as archive_unnest_load does); the build then
-    reads the landed table, where joining on the broadcast country-months
-    lets Spark prune the scan to the wanted archive periods instead of
-    parsing every response body again.
+    Only responses that the table lacks are parsed and appended, so a repeated
+    build parses nothing again; joining on the broadcast country-months lets
+    Spark prune the scan to the wanted archive periods.  By default each input
+    folder has a table of its own.
     """
-    archive_unnest_load(spark, base_dir, table)
-    occurrences = spark.table(table)
+    from newsmetrics.plans import landing
+    table = table or f"raw.landed_articles_{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
+    pipeline.prepare_namespaces(spark, TableNames(news=table))
+    landing.land_articles(_pages(spark, base_dir), table)
     metrics_df = _metrics(spark, base_dir)
     keys = metrics.country_months(metrics_df)
-    news = articles.build_news(occurrences, keys, NewsParams(), pipeline.utc_now(), key_bound(MetricsParams()))
+    news = articles.build_news(spark.table(table), keys, NewsParams(), pipeline.utc_now(), key_bound(MetricsParams()))
     return enrich.build_result(metrics_df, news, ResultParams().slots)

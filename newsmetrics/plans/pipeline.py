@@ -23,7 +23,7 @@ from newsmetrics.operators.enrich import build_result
 from newsmetrics.operators.metrics import build_daily_metrics, country_months
 from newsmetrics.plans.tables import ensure_namespace, ensure_table, replace_table
 from newsmetrics.session import namespace_root
-from newsmetrics.sources.archive import article_occurrences
+from newsmetrics.sources.archive import article_occurrences, pages_in_months
 
 
 def prepare_namespaces(spark: SparkSession, tables: TableNames = TableNames()) -> None:
@@ -63,7 +63,10 @@ def load_news(pages: DataFrame, tables: TableNames = TableNames(),
     """
     spark = pages.sparkSession
     prepare_namespaces(spark, tables)
-    news = build_news(article_occurrences(pages), stored_keys(spark, tables), params, load_time,
+    keys = stored_keys(spark, tables)
+    # As many rows as the metrics have calendar months.
+    months = [(r["year"], r["month"]) for r in keys.select("year", "month").distinct().collect()]
+    news = build_news(article_occurrences(pages_in_months(pages, months)), keys, params, load_time,
                       key_bound(metrics_params))
     return replace_table(news, tables.news, schemas.NEWS)
 

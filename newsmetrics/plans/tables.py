@@ -48,6 +48,7 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType,
 
     An existing table is left alone and its schema is not compared.
     """
+    _restore_interrupted(spark, *_split(name))
     if table_exists(spark, name):
         return
     _create(spark, name, schema, partition_by)
@@ -96,8 +97,11 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     With ``schema`` the rows are first held to it (types, order, required
     columns).  The rows go to a uniquely named staging table; only when that
     write has succeeded is the old table renamed away, the staging table
-    renamed to ``name`` and the old one dropped.  A failure before the swap
-    drops the staging table this call created and leaves ``name`` as it was.
+    renamed to ``name`` and the old one dropped.  After a failure at any step
+    ``name`` holds its old rows and the staging table is gone.  A session that
+    dies between the two renames leaves the old rows as
+    ``<name>__previous_<tag>``; the next replacement gives them their name back
+    first, so they are there should it fail too.
     ``dynamic_partitions=True`` stores the table so that later overwrites
     replace only the partitions they write, whatever the session settings.
     """
@@ -107,6 +111,7 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     tag = uuid.uuid4().hex[:12]
     staging = f"{ns}.{tbl}__staging_{tag}"
     previous = f"{ns}.{tbl}__previous_{tag}"
+    _restore_interrupted(spark, ns, tbl)
     rows = conform(df, schema, name) if schema is not None else df
     if partition_by:
         rows = cluster_for_write(rows, partition_by)
@@ -121,17 +126,36 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
         drop_table(spark, staging)
         raise
     had_old = table_exists(spark, name)
-    if had_old:
-        spark.sql(f"ALTER TABLE {_quote(name)} RENAME TO {_quote(previous)}")
-        _repoint_partitions(spark, previous)
-    spark.sql(f"ALTER TABLE {_quote(staging)} RENAME TO {_quote(name)}")
-    _repoint_partitions(spark, name)
+    try:
+        if had_old:
+            _rename(spark, name, previous)
+        _rename(spark, staging, name)
+    except Exception:
+        # The new rows are either still staged or already carry the final name.
+        drop_table(spark, staging if table_exists(spark, staging) else name)
+        if had_old and table_exists(spark, previous):
+            _rename(spark, previous, name)
+        raise
     if had_old:
         drop_table(spark, previous)
     spark.catalog.refreshTable(name)
     return stored_count(spark, name)
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {_quote(old)} RENAME TO {_quote(new)}")
+    _repoint_partitions(spark, new)
+
+
+def _restore_interrupted(spark: SparkSession, namespace: str, table: str) -> None:
+    """Give a table its name back that an interrupted replacement had renamed away."""
+    if table_exists(spark, f"{namespace}.{table}"):
+        return
+    left = spark.sql(f"SHOW TABLES IN {_quote(namespace)} LIKE {_literal(table + '__previous_*')}").collect()
+    if left:
+        _rename(spark, f"{namespace}.{left[-1]['tableName']}", f"{namespace}.{table}")
+
+
 def _literal(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

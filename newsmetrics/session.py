@@ -1,4 +1,4 @@
-"""Where jobs keep shared state: checkpoints, stream progress and staged tables."""
+"""Where jobs keep shared state: checkpoints, stream progress and stored tables."""
 
 from __future__ import annotations
 
@@ -44,10 +44,12 @@ def namespace_root(spark: SparkSession) -> str:
     A session catalog kept in memory forgets table names when the
     application ends while their files stay behind; giving each
     application's new namespaces their own folder keeps a later run from
-    colliding with those files.  Namespaces that already exist keep their
-    own location.
+    colliding with those files.  The folder lies in the warehouse, so cleaning
+    up checkpoints never touches stored tables.  Namespaces that already exist
+    keep their own location.
     """
     app = spark.sparkContext.applicationId
     if app not in _NAMESPACE_ROOTS:
-        _NAMESPACE_ROOTS[app] = fresh_dir(spark, "catalog")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        _NAMESPACE_ROOTS[app] = f"{warehouse}/catalog-{uuid.uuid4().hex[:12]}"
     return _NAMESPACE_ROOTS[app]

@@ -15,7 +15,9 @@ driver.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,6 +68,19 @@ def article_occurrences(pages: DataFrame) -> DataFrame:
     )
 
 
+def pages_in_months(pages: DataFrame, months: Sequence[tuple[int, int]]) -> DataFrame:
+    """Responses of the given (year, month) periods.
+
+    The periods are constants, so the filter reaches the scan and the bodies of
+    other periods are neither read nor parsed.
+    """
+    by_year: dict[int, list[int]] = {}
+    for year, month in months:
+        by_year.setdefault(year, []).append(month)
+    wanted = [(F.col("period_year") == y) & F.col("period_month").isin(ms) for y, ms in by_year.items()]
+    return pages.where(reduce(or_, wanted, F.lit(False)))
+
+
 def response_summary(pages: DataFrame) -> DataFrame:
     """Per logged response: whether it is usable and how many articles it holds."""
     docs = response_docs(F.col("body"))

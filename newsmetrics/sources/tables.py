@@ -10,6 +10,7 @@ that needs six columns of observations reads six columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from newsmetrics import schemas
 
@@ -18,19 +19,29 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _read(spark: SparkSession, base_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """Read a table as ``schema``; a declared column that the files lack is an error, not NULLs."""
+    path = table_path(base_dir, name)
+    present = {c.lower() for c in spark.read.parquet(path).columns}
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_observations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every delivered observation row: repeats and restatements included."""
-    return spark.read.schema(schemas.OBSERVATIONS).parquet(table_path(base_dir, "observations"))
+    return _read(spark, base_dir, "observations", schemas.OBSERVATIONS)
 
 
 def read_locations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The location index, one row per location key."""
-    return spark.read.schema(schemas.LOCATIONS).parquet(table_path(base_dir, "locations"))
+    return _read(spark, base_dir, "locations", schemas.LOCATIONS)
 
 
 def read_archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Logged responses of the monthly archive service, one row per request."""
-    return spark.read.schema(schemas.ARCHIVE_PAGES).parquet(table_path(base_dir, "archive_pages"))
+    return _read(spark, base_dir, "archive_pages", schemas.ARCHIVE_PAGES)
 
 
 def scan_observations(observations: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR is not set; it names the folder of test tables")
     return root.rstrip("/")
 
 

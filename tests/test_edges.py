@@ -358,3 +358,8 @@ def test_recreate_and_load_equals_news_load(spark, data_dir):
     got = jobs.news_recreate_and_load(spark, base).drop("created_at")
     want = jobs._news(spark, base).drop("created_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_metrics_by_date_come_in_order(spark, data_dir):
+    dates = [r["date"] for r in jobs.metrics_by_date(spark, f"{data_dir}/sf0.01").collect()]
+    assert len(set(dates)) > 300 and dates == sorted(dates)

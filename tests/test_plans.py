@@ -51,3 +51,9 @@ def test_result_build_has_no_python(spark, data_dir):
 def test_landed_articles_are_pruned_by_period(spark, data_dir):
     plan = _plan(jobs.result_from_landed_archive(spark, f"{data_dir}/sf0.001"))
     assert "dynamicpruningexpression" in plan.lower()
+
+
+def test_only_wanted_archive_periods_are_scanned(spark, data_dir):
+    for job in (jobs.tag_articles, jobs.archive_status):
+        scan = next(part for part in _plan(job(spark, f"{data_dir}/sf0.001")).split("\n\n") if "archive_pages" in part and "PushedFilters" in part)
+        assert "EqualTo(period_year,2020)" in scan and "In(period_month" in scan
