@@ -1,15 +1,14 @@
 """Language-model scores from a weighted backoff automaton over words.
 
-Word counts cover the whole training corpus and stay distributed.  The most
-frequent words also form longer n-grams: pairs of the first 512, triples of the
-first 64, so an order never has more than 2**18 of them, whatever the corpus.
-Each n-gram prefix is a state.  An arc reads a word with its discounted
-probability; a failure arc leads to the next shorter context and costs the
-probability mass left for words without an arc.
-
-Scoring walks through each text once from left to right.  Counts of the
-frequent words are broadcast (``HEAD`` at most); the words beyond them are looked
-up with a join, and only those are shuffled.
+All words, pairs and triples of the training corpus are counted.  Each of them
+is an arc that reads its last word in the state named by the words before it.
+A failure arc leads from a state to the next shorter context; its weight is the
+share of probability that the state leaves to words of any kind.
+
+The automaton grows with the corpus, so it stays distributed: n-grams are known
+by hashes and dealt to buckets by the first bits of these.  To score texts, the
+n-grams of some megabytes of text at a time are sent to the buckets, and their
+counts come back to the text.
 """
 
 from __future__ import annotations
@@ -19,246 +18,245 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsmetrics.llm import words as W
 from newsmetrics.llm.common import stored
 
-#: Words whose counts every task holds, at most.
-HEAD = 1 << 19
-#: Most frequent words that form pairs and triples.
-LIMITS = {2: 512, 3: 64}
-#: Distinct words that a task counts before it hands them on.
-COUNTED = 1_000_000
+#: Words of the longest n-grams.
+LONGEST = 3
+#: Bytes of text whose n-grams are counted or looked up together.
+CHUNK_BYTES = 6 << 20
+#: Bytes of training text per bucket.
+BUCKET_BYTES = 16 << 20
 #: The end of a text, a token that no word's hash equals but by chance.
 END = W.mix(np.array([0x656E64], np.uint64))
 
+_BITS = 54  # of an n-gram's key: 52 of its hash, then its number of words
 _STEP = 16  # sizes of counts told apart per doubling
 
 
-def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first document, documents, token hashes, bounds) per block, an end after each text."""
-    for block in W.blocks(texts, W.NON_SPACE):
-        tokens = np.insert(block.hashes, block.bounds[1:], END[0])
-        yield block.first, block.documents, tokens, block.bounds + np.arange(len(block.bounds))
+def _pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit integers, their first bytes together, then their second ones, and so on."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T))
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
+
 
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rows(words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))], names=["word", "n"])
 
-    held, size = [], 0
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data), dtype=np.uint64)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole rows with about CHUNK_BYTES of text (the last column) at a time."""
     for batch in batches:
-        for _, _, tokens, _ in _tokens(batch.column(0)):
-            held.append(np.unique(tokens, return_counts=True))
-            size += len(held[-1][0])
-            if size > COUNTED:
-                merged = _merge(held)
-                held, size = [merged], len(merged[0])
-                if size > COUNTED // 2:
-                    yield rows(*merged)
-                    held, size = [], 0
-    if held:
-        yield rows(*_merge(held))
+        offsets = W.text_buffers(batch.column(batch.num_columns - 1))[1]
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
+def _keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per token the keys of the n-grams that end with it, and where each text begins.
+
+    Row n - 1 has the n-grams of n words, 0 where the text has fewer words so far.
+    Every text ends with an end token.
+    """
+    tokens, sizes = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for block in W.blocks(texts, W.NON_SPACE):
+        tokens.append(np.insert(block.hashes, block.bounds[1:], END[0]))
+        sizes.append(np.diff(block.bounds) + 1)
+    words, bounds = np.concatenate(tokens), np.cumsum(np.concatenate(sizes))
+    place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
+    keys = np.zeros((LONGEST, len(words)), np.uint64)
+    for n in range(1, min(LONGEST, len(words)) + 1):
+        keys[n - 1, n - 1:] = W.window_hashes(words, n) >> np.uint64(66 - _BITS) << np.uint64(2) | np.uint64(n)
+        keys[n - 1, place < n - 1] = 0
+    return keys, bounds
+
+
+def _deal(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The buckets of sorted keys and the part that belongs to each."""
+    bucket = (keys >> np.uint64(_BITS - bits)).astype(np.int64)
+    firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(keys)]):
+        yield int(bucket[a]), slice(a, b)
+
+
+def _count(bits: int):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches):
+            keys, counts = np.unique(_keys(chunk.column(0))[0], return_counts=True)
+            keys, counts = keys[keys > 0], counts[keys > 0]
+            rows = [(bucket, _pack_sorted(keys[part]), _pack(counts[part])) for bucket, part in _deal(keys, bits)]
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], names=["bucket", "keys", "counts"])
+    return task
 
 
-def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    words, place = np.unique(np.concatenate([w for w, _ in parts]), return_inverse=True)
-    return words, np.bincount(place, np.concatenate([n for _, n in parts]), len(words))
+def _add_up(pieces: pa.Table) -> pa.Table:
+    """One bucket's n-grams with their total counts, and how many n-grams have counts of each size."""
+    keys = np.concatenate([_unpack_sorted(x) for x in pieces["keys"].to_pylist()])
+    counts = np.concatenate([_unpack(x).astype(np.uint32) for x in pieces["counts"].to_pylist()])
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    del order
+    firsts = np.flatnonzero(np.diff(keys, prepend=np.uint64(0)))
+    keys, counts = keys[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
+    del firsts
+    sizes = []
+    for n in range(1, LONGEST + 1):
+        own = counts[(keys & np.uint64(3)) == n]
+        size = (np.log2(own) * _STEP).astype(np.int64)
+        grams, total = np.bincount(size), np.bincount(size, own)
+        sizes += [{"words": n, "size": k, "grams": int(grams[k]), "n": int(total[k])} for k in np.flatnonzero(grams).tolist()]
+    kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("words", "size", "grams", "n")]))
+    return pa.table({"bucket": pieces["bucket"][:1], "keys": pa.array([_pack_sorted(keys)], pa.binary()),
+                     "counts": pa.array([_pack(counts)], pa.binary()), "sizes": pa.array([sizes], kind)})
 
 
 @dataclass
-class Vocabulary:
-    """Counts of the frequent words (by hash), their ranks, and totals over all words."""
+class Weights:
+    """Totals over all words, and per length of n-grams what turns counts into probabilities."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    ranks: np.ndarray
     total: int
     distinct: int
-    discount: float
+    discounts: list[float]
+    powers: list[float]
 
     @classmethod
-    def of(cls, words: np.ndarray, counts: np.ndarray, total: int, distinct: int, discount: float) -> Vocabulary:
-        order = np.argsort(words)
-        words, counts = words[order], counts[order]
-        ranks = np.empty(len(words), np.int64)
-        ranks[np.lexsort((words, -counts))] = np.arange(len(words))
-        return cls(words, counts, ranks, total, distinct, discount)
-
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Counts and ranks of tokens; 0 and the number of words for those not held."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
-        at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        same = self.words[at] == tokens
-        return np.where(same, self.counts[at], 0), np.where(same, self.ranks[at], len(self.words))
-
-    def unigram(self, counts: np.ndarray) -> np.ndarray:
+    def of(cls, sizes: list[dict[int, tuple[int, int]]]) -> Weights:
+        """From the n-grams and occurrences per size of count, for each length.
+
+        A context met c times has about c ** power distinct followers; the power
+        is the one that gives all contexts together the followers they have.
+        """
+        discounts, powers = [], [1.0]
+        for held in sizes:
+            once, twice = held.get(0, (0, 0))[0], held.get(_STEP, (0, 0))[0]
+            discounts.append(min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5)
+        for contexts, held in zip(sizes, sizes[1:]):
+            low, high, wanted = 0.0, 1.0, sum(g for g, _ in held.values())
+            for _ in range(40):
+                middle = (low + high) / 2
+                few = sum(g * (n / g) ** middle for g, n in contexts.values()) < wanted
+                low, high = (middle, high) if few else (low, middle)
+            powers.append(low)
+        return cls(sum(n for _, n in sizes[0].values()), sum(g for g, _ in sizes[0].values()), discounts, powers)
+
+    def single(self, counts: np.ndarray) -> np.ndarray:
         """Discounted probability of words with these counts; all unseen words share the rest."""
         if not self.total:
             return np.ones(len(counts))
-        return np.where(counts > 0, counts - self.discount, self.discount * self.distinct) / self.total
-
-
-class BackoffAutomaton:
-    """States are contexts (tuples of word ranks); moves are worked out when first needed."""
-
-    def __init__(self, unigram: np.ndarray, grams: dict[tuple[int, ...], int], contexts: np.ndarray, discount: float = 0.75) -> None:
-        self.words = len(unigram)
-        self.states: dict[tuple[int, ...], int] = {(): 0}
-        self.arcs: list[dict[int, float]] = [dict(enumerate(unigram.tolist()))]
-        self.fail, self.left = [0], [1.0]
-        by_context: dict[tuple[int, ...], dict[int, int]] = {}
-        for gram, n in grams.items():
-            by_context.setdefault(gram[:-1], {})[gram[-1]] = n
-        for context in sorted(by_context, key=lambda c: (len(c), c)):
-            seen = by_context[context]
-            times = grams.get(context, 0) if len(context) > 1 else int(contexts[context[0]])
-            times = max(times, sum(seen.values()))
-            shorter = context[1:]
-            while shorter not in self.states:
-                shorter = shorter[1:]
-            parent = self.states[shorter]
-            arcs = {w: (n - discount) / times for w, n in seen.items()}
-            lower = sum(self.probability(parent, w) for w in seen)
-            self.states[context] = len(self.arcs)
-            self.arcs.append(arcs)
-            self.fail.append(parent)
-            self.left.append(max(1e-12, 1 - sum(arcs.values())) / max(1e-12, 1 - lower))
-        self.names = list(self.states)
-        self.longest = max(map(len, self.names))
-        self.moves: list[dict[int, tuple[int, float]]] = [{} for _ in self.arcs]
-
-    def probability(self, state: int, word: int) -> float:
-        """Probability of a word after a context, over failure arcs where there is no other.
-
-        ``word == self.words`` stands for any rarer word and gives only the
-        weight of the way back to the empty context.
-        """
-        weight = 1.0
-        while word not in self.arcs[state]:
-            if not state:
-                return weight
-            weight *= self.left[state]
-            state = self.fail[state]
-        return weight * self.arcs[state][word]
-
-    def _move(self, state: int, word: int) -> tuple[int, float]:
-        context = () if word == self.words else (*self.names[state], word)[-self.longest:]
-        while context not in self.states:
-            context = context[1:]
-        move = self.moves[state][word] = (self.states[context], float(np.log10(self.probability(state, word))))
-        return move
-
-    def walk(self, words: list[int]) -> float:
-        """Log10 probability that one pass over a text gathers, from the empty context."""
-        state, total, moves = 0, 0.0, self.moves
-        for word in words:
-            move = moves[state].get(word) or self._move(state, word)
-            state = move[0]
-            total += move[1]
-        return total
-
-
-def _count_grams(shared):
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {n: np.zeros(limit ** n, np.int64) for n, limit in LIMITS.items()}
-        for batch in batches:
-            for _, _, tokens, bounds in _tokens(batch.column(0)):
-                ranks = shared.value.find(tokens)[1]
-                ends = np.zeros(len(tokens), bool)
-                ends[bounds[1:] - 1] = True
-                for n, limit in LIMITS.items():
-                    if len(ranks) < n:
-                        continue
-                    code, good = np.zeros(len(ranks) - n + 1, np.int64), np.ones(len(ranks) - n + 1, bool)
-                    for k in range(n):
-                        part = slice(k, len(ranks) - n + 1 + k)
-                        code = code * limit + np.minimum(ranks[part], limit - 1)
-                        good &= ranks[part] < limit
-                        if k < n - 1:
-                            good &= ~ends[part]
-                    totals[n] += np.bincount(code[good], minlength=len(totals[n]))
-        for n, counts in totals.items():
-            code = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(code), n, np.int32)), pa.array(code), pa.array(counts[code])], names=["size", "code", "n"])
-    return task
+        return np.where(counts > 0, counts - self.discounts[0], self.discounts[0] * self.distinct) / self.total
+
+    def longer(self, n: int, counts: np.ndarray, contexts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Probability after contexts of n - 1 words, given that after the next shorter ones."""
+        times = np.maximum(contexts, 1)
+        fail = np.where(contexts > 0, self.discounts[n - 1] * times ** (self.powers[n - 1] - 1), 1)
+        return (1 - fail) * counts / times + fail * shorter
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """Per token its probability after the words before it; ``counts`` is laid out like keys, -1 for none."""
+        found = self.single(counts[0])
+        for n in range(2, LONGEST + 1):
+            before = np.where(counts[n - 1] >= 0, np.roll(counts[n - 2], 1), 0)
+            found = self.longer(n, np.maximum(counts[n - 1], 0), before, found)
+        return found
+
+    def base(self, counts: np.ndarray) -> np.ndarray:
+        return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
 
 
 @dataclass
 class BackoffModel:
-    """What tasks need to score texts, and the distributed counts of rarer words."""
+    """The distributed counts of all n-grams in 2 ** bits buckets, and the weights."""
 
-    vocabulary: Vocabulary
-    automaton: BackoffAutomaton
-    rare: DataFrame
-
-    def base(self, counts: np.ndarray) -> np.ndarray:
-        return np.log10((counts + 0.1) / (self.vocabulary.total + 0.1 * (self.vocabulary.distinct + 1)))
+    weights: Weights
+    grams: DataFrame
+    bits: int
 
 
 def fit_backoff(docs: DataFrame, text_col: str = "text") -> BackoffModel:
-    """Count words and n-grams of all whole texts and build the automaton.
+    """Count the words, pairs and triples of all whole texts.
 
     Words are separated by ASCII white space, with A-Z in lower case; every
     text, null and empty ones included, ends with one end token.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(text_col).alias("content"))
-    counts = stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "lm-counts")
-    size = F.floor(F.log2("n") * _STEP).cast("int")
-    sizes = counts.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("words"), F.sum("n").alias("n"), F.count_if(F.col("n") == 1).alias("once"),
-                                                   F.count_if(F.col("n") == 2).alias("twice")).orderBy(F.desc("size")).collect()
-    least, held = (sizes[0]["size"] + 1 if sizes else 0), 0
-    for r in sizes:
-        if held + r["words"] > HEAD:
-            break
-        least, held = r["size"], held + r["words"]
-    once, twice = sum(r["once"] for r in sizes), sum(r["twice"] for r in sizes)
-    discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
-    head = counts.where(size >= least).toPandas()
-    vocabulary = Vocabulary.of(head["word"].to_numpy(np.int64).view(np.uint64), head["n"].to_numpy(np.int64),
-                               sum(r["n"] for r in sizes), sum(r["words"] for r in sizes), discount)
-    found = texts.mapInArrow(_count_grams(spark.sparkContext.broadcast(vocabulary)), "size int, code long, n long")
-    grams = {}
-    for r in found.groupBy("size", "code").agg(F.sum("n").alias("n")).toPandas().itertuples(index=False):
-        limit = LIMITS[r.size]
-        grams[tuple(int(r.code) // limit ** k % limit for k in reversed(range(r.size)))] = int(r.n)
-    common = np.sort(vocabulary.counts)[::-1][:max(LIMITS.values())]
-    return BackoffModel(vocabulary, BackoffAutomaton(vocabulary.unigram(common), grams, common), counts.where(size < least))
-
-
-def _score(shared):
+    size = texts.agg(F.sum(F.octet_length("content").cast("long"))).first()[0] or 0
+    bits = max(1, (size // BUCKET_BYTES).bit_length())
+    kind = "bucket int, keys binary, counts binary"
+    pieces = texts.mapInArrow(_count(bits), kind)
+    grams = stored(pieces.groupBy("bucket").applyInArrow(_add_up, f"{kind}, sizes array<struct<words:long,size:long,grams:long,n:long>>"), "lm-grams")
+    sizes: list[dict[int, tuple[int, int]]] = [{} for _ in range(LONGEST)]
+    for r in grams.select(F.inline("sizes")).groupBy("words", "size").agg(F.sum("grams").alias("grams"), F.sum("n").alias("n")).collect():
+        sizes[r["words"] - 1][r["size"]] = (r["grams"], r["n"])
+    return BackoffModel(Weights.of(sizes), grams.drop("sizes"), bits)
+
+
+_ASKED = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("keys", pa.binary()), ("rows", pa.binary())])
+
+
+def _ask(bits: int):
+    """Per chunk of texts its distinct keys by bucket; the rows themselves travel with the first of them."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, automaton = shared.value
-        model = BackoffModel(vocabulary, automaton, None)
-        for batch in batches:
-            out = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-            rare, ends = [], [0]
-            for _, _, tokens, bounds in _tokens(batch.column(batch.num_columns - 1)):
-                counts, ranks = vocabulary.find(tokens)
-                known = counts > 0
-                single = np.where(known & (ranks >= automaton.words), np.log10(vocabulary.unigram(counts)), 0)
-                for values, name in ((np.where(known, model.base(counts), 0), "base_score"), (single, "score"), (known, "n_known")):
-                    out[name].extend(np.add.reduceat(values, bounds[:-1], dtype=float if name != "n_known" else int).tolist())
-                out["n_tokens"].extend(np.diff(bounds).tolist())
-                words = np.minimum(ranks, automaton.words).tolist()
-                first = len(out["score"]) - len(bounds) + 1
-                for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
-                    out["score"][first + i] += automaton.walk(words[a:b])
-                rare.append(tokens[~known])
-                ends.extend((ends[-1] + np.cumsum(np.add.reduceat(~known, bounds[:-1], dtype=int))).tolist())
-            tail = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*rare, np.zeros(0, np.uint64)]).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *(pa.array(v) for v in out.values()), tail],
-                                             names=[*batch.schema.names[:-1], *out, "rare"])
+        part = TaskContext.get().partitionId()
+        for number, chunk in enumerate(_chunks(batches)):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, chunk.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(chunk)
+            rows = sink.getvalue().to_pybytes()
+            name = int(np.uint64(xxhash.xxh64_intdigest(rows, seed=part << 32 | number)).astype(np.int64))
+            keys = np.unique(_keys(chunk.column(1))[0])
+            dealt = [(bucket, _pack_sorted(keys[part])) for bucket, part in _deal(keys, bits)]
+            carrier = number % len(dealt)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([name] * len(dealt), pa.int64()), pa.array([b for b, _ in dealt], pa.int32()), pa.array([k for _, k in dealt], pa.binary()),
+                pa.array([rows if i == carrier else None for i in range(len(dealt))], pa.binary())], schema=_ASKED)
     return task
 
 
-def _unigram(model: BackoffModel, n: Column) -> Column:
-    v = model.vocabulary
-    return F.log10(F.when(n > 0, n - v.discount).otherwise(max(v.discount * v.distinct, 1e-300)) / max(v.total, 1)) if v.total else F.lit(0.0)
+def _answer(asked: pa.Table, held: pa.Table) -> pa.Table:
+    """Replace the keys that chunks ask for by their counts, 0 for n-grams unseen in training."""
+    keys = _unpack_sorted(held["keys"][0].as_py()) if len(held) else np.zeros(0, np.uint64)
+    counts = np.append(_unpack(held["counts"][0].as_py()) if len(held) else np.zeros(0, np.uint64), np.uint64(0))
+    found = []
+    for piece in asked["keys"]:
+        wanted = _unpack_sorted(piece.as_py())
+        at = np.searchsorted(keys, wanted)
+        same = np.append(keys, np.uint64(0))[at] == wanted
+        found.append(_pack(np.where(same, counts[at], 0)))
+    return asked.set_column(2, "keys", pa.array(found, pa.binary()))
+
+
+def _score(weights: Weights):
+    def chunk(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by("bucket")
+        rows = next(x for x in pieces["rows"].to_pylist() if x is not None)
+        texts = pa.ipc.open_stream(rows).read_all().combine_chunks()
+        keys, bounds = _keys(texts["content"].combine_chunks())
+        distinct, place = np.unique(keys, return_inverse=True)
+        counts = np.concatenate([_unpack(x) for x in pieces["keys"].to_pylist()]).astype(np.int64)
+        if len(counts) != len(distinct):
+            raise ValueError("the counts of a chunk of texts are not complete")
+        counts = np.where(keys > 0, counts[place].reshape(keys.shape), -1)
+        add = lambda values: pa.array(np.add.reduceat(values, bounds[:-1]))
+        return pa.table({"id": texts["id"], "n_tokens": pa.array(np.diff(bounds)), "n_known": add((counts[0] > 0).astype(np.int64)),
+                         "base_score": add(weights.base(counts[0])), "score": add(np.log10(weights.probabilities(counts)))})
+    return chunk
 
 
 def score_texts(docs: DataFrame, model: BackoffModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -270,15 +268,10 @@ def score_texts(docs: DataFrame, model: BackoffModel, id_col: str = "doc_id", te
     consist of their end.  All words unseen in training are one unknown word.
     Repeated rows are scored alike; other columns are not read.
     """
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((model.vocabulary, model.automaton))
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("content"))
-    kind = f"row long, id {rows.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    scored = stored(rows.mapInArrow(_score(shared), kind), "lm-scores")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(model.rare, "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    base = F.log10((n + 0.1) / (model.vocabulary.total + 0.1 * (model.vocabulary.distinct + 1)))
-    sums = rare.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(base).alias("more_base"), F.sum(_unigram(model, n)).alias("more"))
-    plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-    return scored.join(sums, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", plus("n_known", "more_known"), plus("base_score", "more_base"), plus("score", "more"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("content"))
+    kind = "chunk long, bucket int, keys binary, rows binary"
+    asked = rows.mapInArrow(_ask(model.bits), kind)
+    answered = asked.groupBy("bucket").cogroup(model.grams.groupBy("bucket")).applyInArrow(_answer, kind)
+    scored = answered.groupBy("chunk").applyInArrow(
+        _score(model.weights), f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumnRenamed("id", id_col)

@@ -56,7 +56,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = backoff_lm.fit_backoff(docs.where(~held_out))
     scored = backoff_lm.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                         F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
+                         F.lit(model.weights.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import io
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -157,22 +158,34 @@ def test_token_file_opens_single_frames_and_notices_damage():
 
 def test_backoff_model_is_a_distribution_and_base_scores_match(spark):
     rng = random.Random(9)
-    texts = [*ODD, *(prose(rng, 40) for _ in range(60))]
-    model = backoff_lm.fit_backoff(corpus(spark, texts))
-    auto, v = model.automaton, model.vocabulary
-    others = v.unigram(np.array([0, *np.sort(v.counts)[::-1][auto.words:]])).sum()
-    for state in range(0, len(auto.names), 7):
-        assert sum(auto.probability(state, w) for w in range(auto.words)) + auto.probability(state, auto.words) * others == pytest.approx(1)
+    texts = [*ODD, *(prose(rng, 40) for _ in range(60)), *(f"rare{i} word{i} pair{i}" for i in range(900))]
+    weights = (model := backoff_lm.fit_backoff(corpus(spark, texts))).weights
     tokens = [[*lower(t).split(), None] for t in texts]
-    counts = {}
-    for t in tokens:
-        for w in t:
-            counts[w] = counts.get(w, 0) + 1
+    counts = Counter(tuple(t[i:i + n]) for t in tokens for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    words = [g[0] for g in counts if len(g) == 1]
+    assert (weights.total, weights.distinct) == (sum(map(len, tokens)), len(words))
+
+    def probability(context, word):
+        if not context:
+            return weights.single(np.array([counts[word,]]))[0]
+        return weights.longer(len(context) + 1, counts[*context, word], np.array(counts[context]), probability(context[1:], word))
+
+    for context in [(), *rng.sample([g for g in counts if len(g) < 3 and g[-1] is not None], 12), (b"never", b"the")]:
+        assert sum(probability(context, w) for w in [*words, b"unseen"]) == pytest.approx(1)
     for r in backoff_lm.score_texts(corpus(spark, [*texts, "wholly unseen"]), model).collect():
         mine = tokens[r.doc_id] if r.doc_id < len(tokens) else [b"wholly", b"unseen", None]
-        base = sum(np.log10((counts.get(w, 0) + 0.1) / (v.total + 0.1 * (len(counts) + 1))) for w in mine)
-        assert (r.n_tokens, r.n_known) == (len(mine), sum(w in counts for w in mine)) and r.base_score == pytest.approx(base)
+        base = sum(np.log10((counts[w,] + 0.1) / (weights.total + 0.1 * (len(words) + 1))) for w in mine)
+        assert (r.n_tokens, r.n_known) == (len(mine), sum((w,) in counts for w in mine)) and r.base_score == pytest.approx(base)
         assert r.score < 0
+        if len(mine) < 100:
+            assert r.score == pytest.approx(sum(np.log10(probability(tuple(mine[max(0, i - 2):i]), w)) for i, w in enumerate(mine)))
+
+
+def test_backoff_model_knows_pairs_of_rare_words(spark):
+    texts = [f"rare{i} word{i} pair{i}" for i in range(900)]
+    model = backoff_lm.fit_backoff(corpus(spark, texts))
+    seen, mixed = (r.score for r in backoff_lm.score_texts(corpus(spark, [texts[800], "rare800 word801 pair802"]), model).orderBy("doc_id").collect())
+    assert seen > mixed + 2
 
 
 def test_licenses(spark):
