@@ -8,7 +8,8 @@ shuffled and cut in two.  Each shard then receives disjoint runs of each
 source's permuted blocks and is shuffled on its own.
 
 The tree works on counts (a few hundred per source), whatever the data's size.
-The one block in which a source reaches its target is cut document by document.
+A document longer than an average block is a block of its own.  Blocks that no
+longer fit are passed over, and single documents of these fill the last gap.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from newsmetrics.operators.common import broadcast_if_bounded
 BLOCKS = 512
 #: Documents of a small source's block.
 BLOCK_ROWS = 64
-#: Single documents tried to close a source's last gap to its target.
-CLOSING = 3
 SHARDS = 16
 #: A document is taken so many times at most.
 MOST_COPIES = 3
@@ -95,6 +94,41 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return nodes.select(F.col("low").alias("shard"), F.explode("quotas").alias("q")).select("q.source_no", "shard", "q.blocks")
 
 
+def _fitting_blocks(blocks: DataFrame) -> DataFrame:
+    """Go through each source's permuted blocks and take every one that still fits into ``rest``.
+
+    Adds ``extra`` (whether the block is taken) and ``room``, the words that its source still lacks.
+    """
+    item = F.struct("place", "block", F.col("words").cast("double").alias("words"))
+    sources = blocks.groupBy("source_no").agg(F.first("times").alias("times"), F.first("rest").cast("double").alias("rest"), F.array_sort(F.collect_list(item)).alias("blocks"))
+
+    def step(state: Column, b: Column) -> Column:
+        fits = (state["room"] > 0) & (b["words"] <= state["room"])
+        return F.struct(F.when(fits, state["room"] - b["words"]).otherwise(state["room"]).alias("room"),
+                        F.when(fits, F.concat(state["taken"], F.array(b["block"]))).otherwise(state["taken"]).alias("taken"))
+
+    end = F.aggregate("blocks", F.struct(F.col("rest").alias("room"), F.expr("CAST(array() AS array<bigint>)").alias("taken")), step)
+    found = sources.withColumn("end", end).select("source_no", "times", "end", F.explode("blocks").alias("b"))
+    return found.select("source_no", "times", "b.place", "b.block", F.array_contains("end.taken", F.col("b.block")).alias("extra"), F.col("end.room").alias("room"))
+
+
+def _closing_sizes(left: DataFrame, seed: int) -> DataFrame:
+    """How many documents of which sizes fill the room of each source, sizes in random order.
+
+    Afterwards the room is smaller than any document that is left.
+    """
+    sizes = left.where("size > 0 AND size <= room").groupBy("source_no", "size").agg(F.count(F.lit(1)).alias("n"), F.first("room").alias("room"))
+    sources = sizes.groupBy("source_no").agg(F.first("room").alias("room"), F.array_sort(F.collect_list(F.struct(F.xxhash64(F.lit(seed), "source_no", "size").alias("place"), "size", "n"))).alias("sizes"))
+
+    def step(state: Column, s: Column) -> Column:
+        n = F.least(s["n"], F.floor(state["room"] / s["size"]))
+        more = F.concat(state["picks"], F.array(F.struct(s["size"].alias("size"), n.alias("picks"))))
+        return F.struct((state["room"] - n * s["size"]).alias("room"), F.when(n > 0, more).otherwise(state["picks"]).alias("picks"))
+
+    start = F.struct("room", F.expr("CAST(array() AS array<struct<size:bigint,picks:bigint>>)").alias("picks"))
+    return sources.select("source_no", F.inline(F.aggregate("sizes", start, step)["picks"]))
+
+
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """How often each document enters the mix, and in which output shards.
@@ -113,36 +147,31 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     blocks = F.least(F.ceil(F.col("rows") / BLOCK_ROWS), F.lit(BLOCKS)).alias("spread")
     known = sources.select("source_no", F.col("source").alias("name"), "source_size", "target", whole, blocks)
     placed = sized.join(broadcast_if_bounded(known), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
-    placed = placed.withColumn("block", F.pmod("draw", "spread"))
+    alone = F.col("size") * F.col("spread") > F.col("source_size")
+    placed = placed.withColumn("block", F.when(alone, F.col("spread") + F.pmod("draw", F.lit(1 << 60))).otherwise(F.pmod("draw", "spread")))
 
-    permuted = Window.partitionBy("source_no").orderBy(F.xxhash64(F.lit(seed), "source_no", "block"), "block")
     keys = ["source_no", "block"]
     cut = placed.groupBy(*keys).agg(F.sum("size").alias("words"), F.first("whole").alias("times"), (F.first("target") - F.first("whole") * F.first("source_size")).alias("rest"))
-    cut = cut.withColumn("rank", F.row_number().over(permuted) - 1)
-    cut = cut.withColumn("room", F.col("rest") - F.sum("words").over(permuted) + F.col("words"))
-    cut = cut.withColumn("part", F.when(F.col("room") >= F.col("words"), "all").when(F.col("room") > 0, "some").otherwise("none"))
+    cut = _fitting_blocks(cut.withColumn("place", F.xxhash64(F.lit(seed), "source_no", "block")))
+    cut = cut.withColumn("rank", F.row_number().over(Window.partitionBy("source_no").orderBy(F.desc("extra"), "place", "block")) - 1)
     cut = cut.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("source_no")))
     cut = stored(cut, "mix-blocks")
-    quotas = cut.groupBy("source_no").agg((F.sum("times") + F.count_if(F.col("part") != "none")).alias("blocks"))
+    quotas = cut.groupBy("source_no").agg((F.sum("times") + F.count_if("extra")).alias("blocks"))
     ends = F.sum("blocks").over(Window.partitionBy("source_no").orderBy("shard"))
     runs = split_quotas(quotas, shards, seed).withColumn("end", ends).groupBy("source_no").agg(F.array_sort(F.collect_list(F.struct("end", "shard"))).alias("runs"))
     units = F.transform(F.sequence(F.lit(0), F.lit(MOST_COPIES)), lambda c: c * F.col("n") + F.col("rank"))
     shard_of = F.transform(units, lambda u: F.get(F.filter("runs", lambda r: r["end"] > u), F.lit(0))["shard"])
-    cut = stored(cut.join(runs, "source_no", "left").select(*keys, "room", "part", shard_of.alias("dealt")), "mix-runs")
+    cut = stored(cut.join(runs, "source_no", "left").select(*keys, "room", "extra", shard_of.alias("dealt")), "mix-runs")
     placed = placed.join(cut, keys)
 
-    inside = Window.partitionBy(*keys)
-    drawn = inside.orderBy("draw", "id").rowsBetween(Window.unboundedPreceding, 0)
-    edge = placed.where("part = 'some'").withColumn("upto", F.sum("size").over(drawn))
-    edge = edge.withColumn("extra", (F.col("upto") <= F.col("room")).cast("int")).drop("upto")
-    for _ in range(CLOSING):
-        # One more document joins if it brings the source nearer to its target.
-        edge = edge.withColumn("gap", F.col("room") - F.sum(F.col("size") * F.col("extra")).over(inside))
-        miss = F.when((F.col("extra") == 0) & (F.col("size") < 2 * F.col("gap")) & (F.col("size") > 0), F.abs(F.col("size") - F.col("gap")))
-        best = F.row_number().over(inside.orderBy(miss.asc_nulls_last(), "draw", "id")) == 1
-        edge = edge.withColumn("extra", F.when(best & miss.isNotNull(), 1).otherwise(F.col("extra"))).drop("gap")
-    rest = placed.where("part != 'some'").withColumn("extra", (F.col("part") == "all").cast("int"))
-    copies = (F.col("whole") + F.col("extra")).cast("int")
+    picks = stored(_closing_sizes(placed.where("NOT extra"), seed), "mix-closing")
+    placed = placed.join(broadcast_if_bounded(picks.withColumn("extra", F.lit(False))), ["source_no", "size", "extra"], "left")
+    drawn = F.row_number().over(Window.partitionBy("source_no", "size").orderBy("draw", "id"))
+    # Documents that fill the gap come without a block, so each goes to a shard of its own.
+    single = F.transform(F.sequence(F.lit(0), F.lit(MOST_COPIES)), lambda c: F.when(c < F.col("whole"), F.get("dealt", c)).otherwise(F.pmod("draw", F.lit(shards)).cast("int")))
+    edge = placed.where("picks IS NOT NULL").withColumn("extra", drawn <= F.col("picks")).withColumn("dealt", single)
+    rest = placed.where("picks IS NULL")
+    copies = (F.col("whole") + F.col("extra").cast("int")).cast("int")
     return rest.unionByName(edge).select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
         (F.col("size") * copies).alias("taken"), F.slice("dealt", F.lit(1), copies).alias("shards"))

@@ -126,6 +126,15 @@ def test_mixing_reaches_targets_and_repeats_itself(spark):
     assert mixed.columns == docs.columns and mixed.count() == sum(r.copies for r in rows)
 
 
+def test_mixing_reaches_targets_despite_one_very_long_document(spark):
+    rng = random.Random(12)
+    rows = [(i, "w " * (60_000 if i < 9 else rng.randrange(80, 120)), f"s{i % 9}") for i in range(5400)]
+    got = mixing.mixing_plan(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    sources = got.selectExpr("doc_id % 9 AS source", "*").groupBy("source", "target")
+    for r in sources.agg({"taken": "sum"}).join(got.selectExpr("doc_id % 9 AS source", "*").where("copies = 0").groupBy("source").agg({"size": "min"}), "source").collect():
+        assert 0 <= r.target - r["sum(taken)"] < r["min(size)"]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     path = f"{__import__('os').environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     encoder = token_files.TextEncoder(path, 2)
