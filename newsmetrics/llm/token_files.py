@@ -47,13 +47,14 @@ _PRINTED = (np.arange(256) > 32) & (np.arange(256) < 127)
 _MARKS = np.isin(np.arange(256), list(b".,;:!?#$%&*|"))
 
 
-def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def piece_starts(data: np.ndarray, offsets: np.ndarray, added: Iterable[bytes] = ()) -> np.ndarray:
     """Where texts can be cut without changing the tokens of a byte-level BPE tokenizer.
 
     Its tokens never reach from other text into the white space after it, nor
     from a letter into a mark; a line break between text and a letter is a
     token of its own.  Letters here are ASCII and Latin-1 ones; wherever other
-    characters are involved, the text is not cut.
+    characters are involved, the text is not cut.  Neither are the ``added``
+    tokens, which the tokenizer looks for in the text before anything else.
     """
     before, earlier = np.zeros_like(data), np.zeros_like(data)
     before[1:], earlier[2:] = data[:-1], data[:-2]
@@ -62,6 +63,12 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     text = _PRINTED[before] | latin
     cut = _SPACES[data] & text | _MARKS[data] & letter
     cut[1:] |= (before[1:] == 10) & text[:-1] & _ASCII_LETTERS[data[1:]]
+    raw = data.tobytes()
+    for token in added:
+        at = raw.find(token)
+        while at >= 0:
+            cut[at + 1:at + len(token)] = False
+            at = raw.find(token, at + 1)
     cut[offsets[:-1][offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
@@ -77,7 +84,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.kind = f"<u{width}"
         self._forget()
 
@@ -88,7 +95,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without added tokens; a null text has none."""
         for _, data, offsets in W.raw_blocks(texts):
-            starts = piece_starts(data, offsets)
+            starts = piece_starts(data, offsets, self.added)
             ends = np.append(starts[1:], len(data))
             hashes = W.range_hashes(data, starts, ends)
             at = self._find(hashes, data, starts, ends)

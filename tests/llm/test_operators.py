@@ -136,17 +136,20 @@ def test_mixing_reaches_targets_despite_one_very_long_document(spark):
 
 
 def test_token_files_round_trip(spark, tmp_path):
+    from tokenizers import Tokenizer
+
     path = f"{__import__('os').environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    plain = Tokenizer.from_file(path)
     encoder = token_files.TextEncoder(path, 2)
     rng = random.Random(3)
     texts = ["".join(rng.choice(["a", "b'", "'s", " ", "  ", "\n", "é", "9", "!", ",", "×", "　", "<|endoftext|>", "日本", "T"]) for _ in range(rng.randrange(14))) for _ in range(4000)]
     for text, ids in zip(texts, encoder.encode(pa.array(texts))):
-        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
     docs = corpus(spark, [*ODD, *texts[:300]])
     files = token_files.write_tokens(docs, fresh_dir(spark, "tokens"), path)
     start = 0
     for r, text in zip(sorted(token_files.read_digests(files).collect()), [*ODD, *texts[:300]], strict=True):
-        ids = [*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        ids = [*plain.encode(text or "", add_special_tokens=False).ids, 0]
         assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
 
