@@ -11,17 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmetrics.llm import (backoff_lm, decontaminate, exact_duplicates, language, licenses, mixing, near_duplicates,
-                             quality, token_files, toxicity)
+from newsmetrics.llm import (alignment, backoff_lm, decontaminate, exact_duplicates, language, licenses, mixing,
+                             near_duplicates, quality, simhash, token_files, toxicity)
 from newsmetrics.llm.common import fold, labelled_sample, read_table
 from newsmetrics.session import fresh_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,3 +92,13 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal documents, of which the newest (largest identifier) stays."""
     return exact_duplicates.exact_duplicates(read_table(spark, folder, "documents"), keep="largest")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most two bits."""
+    return simhash.similar_fingerprints(read_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match on each document."""
+    return alignment.align_tokenizers(read_table(spark, folder, "documents"), tokenizer_path(), tokenizer_path(OTHER_TOKENIZER))

@@ -92,10 +92,17 @@ class TextEncoder:
         self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.counts, self.ids = np.zeros(0, np.int64), np.zeros(0, self.kind)
 
+    def cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where each text and each piece of it starts."""
+        return piece_starts(data, offsets, self.added)
+
+    def encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without added tokens; a null text has none."""
         for _, data, offsets in W.raw_blocks(texts):
-            starts = piece_starts(data, offsets, self.added)
+            starts = self.cuts(data, offsets)
             ends = np.append(starts[1:], len(data))
             hashes = W.range_hashes(data, starts, ends)
             at = self._find(hashes, data, starts, ends)
@@ -119,7 +126,7 @@ class TextEncoder:
         missing = np.flatnonzero(~known)
         new, first = np.unique(hashes[missing], return_index=True)
         pieces = [data[starts[i]:ends[i]].tobytes().decode() for i in missing[first]]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        found = self.encode_pieces(pieces)
         counts = np.array([len(x) for x in found], np.int64)
         place = np.insert if len(self.hashes) else lambda _, __, values: values
         to = np.searchsorted(self.hashes, new)
