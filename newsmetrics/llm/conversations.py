@@ -153,7 +153,10 @@ class Repair:
                     if (more := cheapest_edits(self.turns, start, end))]
             if ways:
                 found[end[0]] = min(ways)
-        self.ways, self.turns = found, []
+        if ANSWERED in found:
+            # From there one more edit stands in for being in any other state, so much dearer ways cannot win.
+            found = {end: way for end, way in found.items() if way[0] <= found[ANSWERED][0] + DELETE}
+        self.turns = []
         labels = [edits for _, edits in found.values()]
         low, high = min(labels), max(labels)
         shared = next((k for k, (x, y) in enumerate(zip(low, high)) if x != y), min(len(low), len(high)))

@@ -96,7 +96,7 @@ def test_texts_are_let_go_once_final():
     repair = C.Repair()
     for k in range(5 * C.SEGMENT):
         repair.add(k, ("user", "assistant")[k % 2], f"Word {k}.")
-        assert len(repair.texts) <= C.SEGMENT + 10
+        assert len(repair.texts) <= C.SEGMENT + 3
     assert repair.finish()[-3:-1] == (0, "K" * 5 * C.SEGMENT)
 
 
