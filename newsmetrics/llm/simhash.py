@@ -236,7 +236,7 @@ def similar_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("content"))
     signed = stored(rows.mapInArrow(_fingerprints(shingle_words), "id long, print long"), "simhash-prints")
     heads = stored(signed.groupBy("print").agg(F.min("id").alias("head")), "simhash-heads")
-    links = fingerprint_links(heads.select("print"))
+    links = stored(fingerprint_links(heads.select("print")), "simhash-links")
     groups = heads.join(connected_components(links).withColumnRenamed("node", "print"), "print", "left").select(
         "print", "head", F.coalesce("root", "print").alias("root"))
     least = groups.groupBy("root").agg(F.min("head").alias("component_id"))
