@@ -18,9 +18,11 @@ ENVELOPE_SCHEMA = "array<struct<response: struct<docs: array<string>>>>"
 
 def response_docs(body: Column) -> Column:
     """Array of article JSON texts, or NULL when the body is not a usable response."""
-    # Read as the only element of an array: a parser would otherwise stop at the object's end and accept what follows.
+    # A parser stops at the end of the object it reads and accepts what follows.  Text that is both the only
+    # element of an array and the only field of an object has nothing behind it.
     whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ENVELOPE_SCHEMA)
-    return F.when(F.size(whole) == 1, F.get(whole, F.lit(0)).getField("response").getField("docs"))
+    alone = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}")))) == 1
+    return F.when((F.size(whole) == 1) & alone, F.get(whole, F.lit(0)).getField("response").getField("docs"))
 
 
 def is_good_response(body: Column) -> Column:

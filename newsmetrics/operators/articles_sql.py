@@ -6,7 +6,7 @@ JSON (escapes decoded); publication times are parsed by the accepted form
 and shifted to UTC.  Default parameters throughout.
 """
 
-from newsmetrics.operators.metrics_sql import DAILY_SUMS_CTE
+from newsmetrics.operators.metrics_sql import DAILY_SUMS_CTE, WATCHED
 
 # True when a response body is a JSON object with an array at response.docs.
 GOOD_BODY = ("(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' "
@@ -269,3 +269,45 @@ GROUP BY 1, 2"""
 
 ARCHIVE_UNNEST_LOAD_SQL = f"""WITH {OCCURRENCES_CTE}
 SELECT fetch_id, period_year, period_month, page, fetched_at, doc_index, article_id, doc FROM occurrences"""
+
+# The view ``archive_files`` holds the files of the archive's monthly layout.
+ARCHIVE_FETCH_LOAD_SQL = f"""WITH {DAILY_SUMS_CTE},
+wanted AS (SELECT DISTINCT CAST(year(date) AS INT) AS y, CAST(month(date) AS INT) AS m FROM metrics),
+answers AS (
+  SELECT y, m, path, content AS body FROM wanted LEFT JOIN archive_files ON ends_with(path, '/' || y || '/' || m || '.json'))
+SELECT y AS period_year, m AS period_month, path, body, COALESCE({GOOD_BODY}, false) AS good,
+       CASE WHEN COALESCE({GOOD_BODY}, false) THEN CAST(json_array_length(body, '$.response.docs') AS BIGINT) ELSE 0 END AS articles
+FROM answers"""
+
+# The result of the default countries and two more, without observations that lack a country code.
+EXTENDED_RESULT_SQL = RESULT_SQL.replace(
+    f"country_name IN {WATCHED}", f"country_code IS NOT NULL AND country_name IN {WATCHED[:-1]}, 'France', 'Germany')")
+
+_EARLY_RESULT_SQL = RESULT_SQL.replace(
+    "FROM observations", "FROM (SELECT * FROM observations WHERE loaded_at <= TIMESTAMP '2021-01-01')").replace(
+    "FROM archive_pages", "FROM (SELECT * FROM archive_pages WHERE fetched_at <= TIMESTAMP '2021-01-01')")
+
+
+def _day_totals(side: str) -> str:
+    sums = ", ".join(f"CAST(SUM({column}) AS BIGINT) AS {name}_{side}" for name, column in (
+        ("confirmed", "total_new_confirmed"), ("deceased", "total_new_deceased"), ("vaccinated", "total_new_persons_vaccinated")))
+    return f"SELECT country_name, date, {sums} FROM {side}_rows GROUP BY country_name, date"
+
+
+_NEWS = "COLUMNS('news_.*')"
+
+RESULT_CHANGES_SQL = f"""WITH before_rows AS ({_EARLY_RESULT_SQL}), after_rows AS ({RESULT_SQL}),
+changed AS (
+  SELECT DISTINCT country_name, date FROM (
+    (SELECT * FROM after_rows EXCEPT ALL SELECT * FROM before_rows)
+    UNION ALL (SELECT * FROM before_rows EXCEPT ALL SELECT * FROM after_rows))),
+news_before AS (
+  SELECT DISTINCT country_name, date, {_NEWS}
+  FROM (SELECT country_name, date FROM after_rows) LEFT JOIN before_rows USING (country_name, date)),
+news_moved AS (
+  SELECT DISTINCT country_name, date FROM (
+    SELECT country_name, date, {_NEWS} FROM after_rows EXCEPT SELECT * FROM news_before))
+SELECT country_name, date, b.date IS NULL AS is_new, confirmed_before, confirmed_after, deceased_before, deceased_after,
+       vaccinated_before, vaccinated_after, n.date IS NOT NULL AS news_changed
+FROM changed JOIN ({_day_totals('after')}) USING (country_name, date)
+LEFT JOIN ({_day_totals('before')}) b USING (country_name, date) LEFT JOIN news_moved n USING (country_name, date)"""

@@ -21,16 +21,16 @@ def checked_sum(c: Column | str, what: str | None = None) -> Column:
     setting of the session.
     """
     c = F.col(c) if isinstance(c, str) else c
-    total = F.sum(c.cast("decimal(38,0)"))
-    label = what or "a measure"
-    outside = (total > F.lit(LONG_MAX)) | (total < F.lit(LONG_MIN))
-    return F.when(outside, F.raise_error(F.lit(f"sum of {label} is outside the 64-bit range"))
-                  ).otherwise(total.cast("long"))
+    return checked_long(F.sum(c.cast("decimal(38,0)")), what or "a measure")
 
 
 def checked_window_sum(c: Column, window, what: str) -> Column:
     """Window SUM with the same exactness and 64-bit check as ``checked_sum``."""
-    total = F.sum(c.cast("decimal(38,0)")).over(window)
+    return checked_long(F.sum(c.cast("decimal(38,0)")).over(window), what)
+
+
+def checked_long(total: Column, what: str) -> Column:
+    """A decimal total as a 64-bit integer; fails when it does not fit."""
     outside = (total > F.lit(LONG_MAX)) | (total < F.lit(LONG_MIN))
     return F.when(outside, F.raise_error(F.lit(f"sum of {what} is outside the 64-bit range"))
                   ).otherwise(total.cast("long"))

@@ -8,12 +8,13 @@ shuffle on the group key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsmetrics.config import MetricsParams
 from newsmetrics.operators.common import (
     broadcast_if_bounded,
+    checked_long,
     checked_sum,
     checked_window_sum,
     latest_deliveries,
@@ -34,19 +35,21 @@ def filter_countries_dates(observations: DataFrame, params: MetricsParams = Metr
                                 F.lit(params.date_to).cast("date")))
 
 
-def daily_sums(filtered: DataFrame) -> DataFrame:
+def daily_sums(filtered: DataFrame, *more: Column) -> DataFrame:
     """Sum confirmed cases, deaths and first vaccinations per country name, code and day.
 
     Confirmed and deceased totals are NULL when every value is NULL; the
     vaccination total is 0 then.  Negative corrections, repeated rows and all
     aggregation levels count.  A total outside the 64-bit range fails the job.
-    A NULL country_code forms its own group.
+    A NULL country_code forms its own group.  ``more`` are further aggregates
+    to return for each group.
     """
     return filtered.groupBy(*METRIC_KEYS).agg(
         checked_sum("new_confirmed", "new_confirmed").alias("total_new_confirmed"),
         checked_sum("new_deceased", "new_deceased").alias("total_new_deceased"),
         F.coalesce(checked_sum("new_persons_vaccinated", "new_persons_vaccinated"),
                    F.lit(0).cast("long")).alias("total_new_persons_vaccinated"),
+        *more,
     )
 
 
@@ -71,6 +74,43 @@ def daily_metrics_latest(observations: DataFrame, params: MetricsParams = Metric
     return daily_sums(filter_countries_dates(latest, params))
 
 
+def located_deliveries(observations: DataFrame, locations: DataFrame,
+                       params: MetricsParams = MetricsParams()) -> tuple[DataFrame, DataFrame]:
+    """The latest delivery of each location-day in the date range, split by whether its location is known.
+
+    Known rows carry the country and level of the location index, whatever the
+    observation says, and are those of the watched countries.  Unknown rows have
+    only their location key, date, load time and measures.
+    """
+    measures = ["new_confirmed", "new_deceased", "new_persons_vaccinated"]
+    in_range = observations.where(F.col("date").between(
+        F.lit(params.date_from).cast("date"), F.lit(params.date_to).cast("date")))
+    latest = latest_deliveries(in_range.select("location_key", "date", "loaded_at", *measures))
+    index = locations.select("location_key", "country_name", "country_code", "aggregation_level")
+    watched = index.where(F.col("country_name").isin(list(params.countries)))
+    return latest.join(watched, "location_key"), latest.join(index, "location_key", "left_anti")
+
+
+def national_figures(located: DataFrame) -> DataFrame:
+    """One figure per country, day and measure, with nobody counted at several geographic levels.
+
+    Each total adds up the lowest aggregation level that has a value that day:
+    the country's own figure, else its regions', else its areas'.  One
+    aggregation with a partial step gathers all levels.  Without any value
+    confirmed and deceased are NULL and vaccinated is 0.
+    """
+    def total(measure: str) -> Column:
+        value = F.col(measure).cast("decimal(38,0)")
+        levels = [F.sum(F.when(F.col("aggregation_level") == level, value)) for level in (0, 1, 2)]
+        return checked_long(F.coalesce(*levels), measure)
+
+    return located.groupBy(*METRIC_KEYS).agg(
+        total("new_confirmed").alias("total_new_confirmed"),
+        total("new_deceased").alias("total_new_deceased"),
+        F.coalesce(total("new_persons_vaccinated"), F.lit(0).cast("long")).alias("total_new_persons_vaccinated"),
+    )
+
+
 def country_months(metrics: DataFrame) -> DataFrame:
     """Distinct (country_name, year, month) of the metrics' dates."""
     return metrics.select(

@@ -169,3 +169,17 @@ LATEST_OBSERVATIONS_SQL = f"""WITH {LATEST_CTE}
 SELECT location_key, date, country_code, country_name, aggregation_level, new_confirmed, new_deceased,
        new_recovered, new_tested, new_persons_vaccinated, new_persons_fully_vaccinated, loaded_at
 FROM latest"""
+
+def _lowest_level(measure: str) -> str:
+    sums = [f"SUM({measure}) FILTER (WHERE aggregation_level = {level})" for level in (0, 1, 2)]
+    return f"COALESCE({', '.join(sums)})"
+
+
+NATIONAL_FIGURES_SQL = f"""WITH {LATEST_CTE}
+SELECT l.country_name, l.country_code, date,
+       CAST({_lowest_level('new_confirmed')} AS BIGINT) AS total_new_confirmed,
+       CAST({_lowest_level('new_deceased')} AS BIGINT) AS total_new_deceased,
+       CAST(COALESCE({_lowest_level('new_persons_vaccinated')}, 0) AS BIGINT) AS total_new_persons_vaccinated
+FROM (SELECT location_key, date, new_confirmed, new_deceased, new_persons_vaccinated FROM latest) JOIN locations l USING (location_key)
+WHERE l.country_name IN {WATCHED} AND date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+GROUP BY l.country_name, l.country_code, date"""

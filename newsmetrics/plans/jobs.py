@@ -19,7 +19,7 @@ from newsmetrics import schemas
 from newsmetrics.config import MetricsParams, NewsParams, ResultParams, TableNames, key_bound, months_in_range
 from newsmetrics.operators import articles, enrich, metrics, newsviews, quality
 from newsmetrics.operators.common import latest_deliveries
-from newsmetrics.plans import pipeline, tables
+from newsmetrics.plans import landing, pipeline, tables, watchlist
 from newsmetrics.sources import archive as archive_src
 from newsmetrics.sources import tables as src
 
@@ -187,11 +187,26 @@ def archive_unnest_load(spark: SparkSession, base_dir: str, table: str = "raw.ar
     return spark.table(table).select(*[f.name for f in schemas.ARTICLES.fields])
 
 
+def _wanted_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Archive months in which any watched country has metrics."""
+    return metrics.country_months(_metrics(spark, base_dir)).select(
+        F.col("year").alias("period_year"), F.col("month").alias("period_month")).distinct()
+
+
 def archive_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wanted archive month: responses, usable ones, articles and a status."""
-    wanted = metrics.country_months(_metrics(spark, base_dir)).select(
-        F.col("year").alias("period_year"), F.col("month").alias("period_month")).distinct()
-    return quality.archive_status(wanted, _wanted_pages(spark, base_dir))
+    return quality.archive_status(_wanted_periods(spark, base_dir), _wanted_pages(spark, base_dir))
+
+
+def archive_fetch_load(spark: SparkSession, base_dir: str, table: str = "raw.archive_responses") -> DataFrame:
+    """Request every archive month that the metrics call for and log each response.
+
+    The folder's archive files play the archive service.  The log starts empty.
+    """
+    pipeline.prepare_namespaces(spark, TableNames(news=table))
+    tables.recreate_table(spark, table, landing.RESPONSES)
+    landing.request_months(_wanted_periods(spark, base_dir), table, landing.file_service(src.read_archive_files(spark, base_dir)))
+    return spark.table(table)
 
 
 def pages_to_refetch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -374,6 +389,19 @@ def daily_metrics_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.table(names.metrics)
 
 
+def national_figures_load(spark: SparkSession, base_dir: str, table: str = "raw.national_figures_2020",
+                          quarantine: str = "raw.unknown_locations") -> DataFrame:
+    """Store one figure per country and day from latest deliveries, counting nobody at several levels.
+
+    Latest deliveries of locations that the index lacks go to ``quarantine``.
+    """
+    pipeline.prepare_namespaces(spark, TableNames(metrics=table, news=quarantine))
+    located, unknown = metrics.located_deliveries(_obs(spark, base_dir), src.read_locations(spark, base_dir))
+    tables.replace_table(unknown, quarantine)
+    tables.replace_table(metrics.national_figures(located), table, schemas.DAILY_METRICS)
+    return spark.table(table)
+
+
 def news_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store metrics, then build and store news from them; return the news table."""
     names = TableNames()
@@ -475,11 +503,10 @@ def metrics_upsert_late(spark: SparkSession, base_dir: str,
     from newsmetrics.plans import incremental
     pipeline.prepare_namespaces(spark, TableNames(metrics=table, news=progress))
     obs = _obs(spark, base_dir)
-    early = obs.where(F.col("loaded_at") <= wall_time(DEFAULT_CUTOFF))
-    incremental.load_metrics_partitioned(early, table)
+    incremental.load_metrics_layer(obs, table, DEFAULT_CUTOFF)
     tables.drop_table(spark, progress)
     incremental.metrics_upsert(obs, table, progress, DEFAULT_CUTOFF)
-    return spark.table(table).select(*[f.name for f in schemas.DAILY_METRICS.fields])
+    return incremental.current_metrics(spark, table)
 
 
 def news_append_increment(spark: SparkSession, base_dir: str,
@@ -506,11 +533,42 @@ def result_from_landed_archive(spark: SparkSession, base_dir: str, table: str |
     Spark prune the scan to the wanted archive periods.  By default each input
     folder has a table of its own.
     """
-    from newsmetrics.plans import landing
     table = table or f"raw.landed_articles_{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}"
     pipeline.prepare_namespaces(spark, TableNames(news=table))
-    landing.land_articles(_pages(spark, base_dir), table)
+    pages = _pages(spark, base_dir)
+    landing.land_articles(pages, table)
     metrics_df = _metrics(spark, base_dir)
     keys = metrics.country_months(metrics_df)
-    news = articles.build_news(spark.table(table), keys, NewsParams(), pipeline.utc_now(), key_bound(MetricsParams()))
+    news = articles.build_news(landing.landed_articles(pages, table), keys, NewsParams(), pipeline.utc_now(), key_bound(MetricsParams()))
     return enrich.build_result(metrics_df, news, ResultParams().slots)
+
+
+ADDED_COUNTRIES = ("France", "Germany")
+
+
+def watchlist_extend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store metrics, news and result of the default countries, then add further ones; return the result."""
+    names = watchlist.WatchlistTables()
+    pipeline.prepare_namespaces(spark, TableNames(metrics=names.metrics))
+    for name in (names.metrics, names.news, names.result, names.quarantine, names.ledger):
+        tables.drop_table(spark, name)
+    for countries in (MetricsParams().countries, ADDED_COUNTRIES):
+        watchlist.add_countries(_obs(spark, base_dir), _pages(spark, base_dir), countries, names, load_time=pipeline.utc_now())
+    return spark.table(names.result).select(*[f.name for f in schemas.RESULT.fields])
+
+
+def result_changes(spark: SparkSession, base_dir: str, since: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Country-days whose result differs from the one built at ``since``, with figures before and after.
+
+    The archive is parsed once; only its articles on a topic are kept for both builds.
+    """
+    topical = articles.filter_topics(archive_src.article_occurrences(_wanted_pages(spark, base_dir))).checkpoint()
+
+    def build(observations: DataFrame, occurrences: DataFrame) -> DataFrame:
+        figures = metrics.build_daily_metrics(observations)
+        tagged = articles.tag_articles(occurrences, metrics.country_months(figures), key_bound(MetricsParams()))
+        return enrich.build_result(figures, articles.news_rows(tagged, since), ResultParams().slots)
+
+    obs = _obs(spark, base_dir)
+    before = build(obs.where(F.col("loaded_at") <= wall_time(since)), topical.where(F.col("fetched_at") <= wall_time(since)))
+    return enrich.result_changes(before, build(obs, topical))

@@ -1,15 +1,15 @@
-"""Catalog tables: namespaces, safe replacement, batch appends and clean-up.
+"""Catalog tables: namespaces, atomic replacement, batch appends and clean-up.
 
-Tables are Parquet tables addressed as ``namespace.table``.  A replace
-writes the new rows to a staging table first and swaps names only after the
-write succeeded, so a failing job (a required column found NULL, a bad
-input, a lost executor beyond retries) leaves the previous table readable.
+A table ``namespace.table`` is a view on its current *version*, a Parquet table
+of its own named ``namespace.table__v<tag>``.  Replacing a table writes a new
+version and then turns the view to it in one catalog call, so at any moment,
+whatever fails or dies, the name shows either all old rows or all new ones.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from urllib.parse import unquote
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from newsmetrics.schemas import conform
 
+#: Versions written by this process, which it may drop once they are replaced.
+_WRITTEN: set[str] = set()
+
 
 def _split(name: str) -> tuple[str, str]:
     if "." not in name:
@@ -42,37 +45,63 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
+def current_version(spark: SparkSession, name: str) -> str | None:
+    """The Parquet table that holds the rows of ``name``; None if nothing has that name.
+
+    A table that was not stored by this module is its own version.
+    """
+    if not table_exists(spark, name):
+        return None
+    described = spark.sql(f"DESCRIBE FORMATTED {_quote(name)}").where(F.col("col_name") == "View Text").collect()
+    return ".".join(re.findall("`([^`]+)`", described[0]["data_type"])) if described else name
+
+
+def _new_version(name: str) -> str:
+    version = f"{name}__v{uuid.uuid4().hex[:12]}"
+    _WRITTEN.add(version)
+    return version
+
+
+def _show(spark: SparkSession, name: str, version: str) -> None:
+    """Let ``name`` show the rows of ``version``; this is the one step that readers notice."""
+    # ALTER VIEW is a single catalog call; CREATE OR REPLACE VIEW would drop the view first.
+    how = "ALTER" if table_exists(spark, name) else "CREATE"
+    spark.sql(f"{how} VIEW {_quote(name)} AS SELECT * FROM {_quote(version)}")
+
+
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType,
-                 partition_by: Sequence[str] = ()) -> None:
-    """Create an empty Parquet table with ``schema`` if it is missing.
+                 partition_by: Sequence[str] = (), dynamic_partitions: bool = False) -> None:
+    """Create an empty table with ``schema`` if it is missing.
 
     An existing table is left alone and its schema is not compared.
+    ``dynamic_partitions`` is as in ``replace_table``.
     """
-    _restore_interrupted(spark, *_split(name))
     if table_exists(spark, name):
         return
-    _create(spark, name, schema, partition_by)
-
-
-def _create(spark: SparkSession, name: str, schema: T.StructType, partition_by: Sequence[str]) -> None:
     nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-    empty = spark.createDataFrame([], nullable)
-    writer = empty.write.format("parquet")
+    writer = spark.createDataFrame([], nullable).write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    if dynamic_partitions:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    version = _new_version(name)
+    writer.saveAsTable(version)
+    _show(spark, name, version)
 
 
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType,
                    partition_by: Sequence[str] = ()) -> None:
     """Drop the table if present and create it empty with ``schema``."""
     drop_table(spark, name)
-    _create(spark, name, schema, partition_by)
+    ensure_table(spark, name, schema, partition_by)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table; a missing one is not an error."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    """Drop a table with its rows; a missing one is not an error."""
+    version = current_version(spark, name)
+    if version and version != name:
+        spark.sql(f"DROP VIEW IF EXISTS {_quote(name)}")
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(version or name)}")
 
 
 def drop_namespace(spark: SparkSession, namespace: str) -> None:
@@ -95,23 +124,19 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     """Replace the contents of table ``name`` with ``df``; return the stored row count.
 
     With ``schema`` the rows are first held to it (types, order, required
-    columns).  The rows go to a uniquely named staging table; only when that
-    write has succeeded is the old table renamed away, the staging table
-    renamed to ``name`` and the old one dropped.  After a failure at any step
-    ``name`` holds its old rows and the staging table is gone.  A session that
-    dies between the two renames leaves the old rows as
-    ``<name>__previous_<tag>``; the next replacement gives them their name back
-    first, so they are there should it fail too.
+    columns).  The rows become a new version; only when that is complete does
+    ``name`` show it.  The version before is dropped if this process wrote it;
+    one left by an earlier application stays for its owner to drop, as does a
+    version whose writer died.  A table that was not stored by this module is
+    never replaced.
     ``dynamic_partitions=True`` stores the table so that later overwrites
     replace only the partitions they write, whatever the session settings.
     """
     spark = df.sparkSession
-    ns, tbl = _split(name)
-    ensure_namespace(spark, ns)
-    tag = uuid.uuid4().hex[:12]
-    staging = f"{ns}.{tbl}__staging_{tag}"
-    previous = f"{ns}.{tbl}__previous_{tag}"
-    _restore_interrupted(spark, ns, tbl)
+    ensure_namespace(spark, _split(name)[0])
+    old = current_version(spark, name)
+    if old == name:
+        raise ValueError(f"{name} is a table of its own; drop it or choose another name")
     rows = conform(df, schema, name) if schema is not None else df
     if partition_by:
         rows = cluster_for_write(rows, partition_by)
@@ -120,68 +145,19 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
         writer = writer.partitionBy(*partition_by)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
+    version = _new_version(name)
     try:
-        writer.saveAsTable(staging)
-    except Exception:
-        drop_table(spark, staging)
-        raise
-    had_old = table_exists(spark, name)
-    try:
-        if had_old:
-            _rename(spark, name, previous)
-        _rename(spark, staging, name)
+        writer.saveAsTable(version)
+        _show(spark, name, version)
     except Exception:
-        # The new rows are either still staged or already carry the final name.
-        drop_table(spark, staging if table_exists(spark, staging) else name)
-        if had_old and table_exists(spark, previous):
-            _rename(spark, previous, name)
+        if current_version(spark, name) != version:
+            drop_table(spark, version)
         raise
-    if had_old:
-        drop_table(spark, previous)
-    spark.catalog.refreshTable(name)
+    if old in _WRITTEN:
+        drop_table(spark, old)
     return stored_count(spark, name)
 
 
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    spark.sql(f"ALTER TABLE {_quote(old)} RENAME TO {_quote(new)}")
-    _repoint_partitions(spark, new)
-
-
-def _restore_interrupted(spark: SparkSession, namespace: str, table: str) -> None:
-    """Give a table its name back that an interrupted replacement had renamed away."""
-    if table_exists(spark, f"{namespace}.{table}"):
-        return
-    left = spark.sql(f"SHOW TABLES IN {_quote(namespace)} LIKE {_literal(table + '__previous_*')}").collect()
-    if left:
-        _rename(spark, f"{namespace}.{left[-1]['tableName']}", f"{namespace}.{table}")
-
-
-def _literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _location(spark: SparkSession, name: str) -> str:
-    rows = spark.sql(f"DESCRIBE FORMATTED {_quote(name)}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"].rstrip("/")
-
-
-def _repoint_partitions(spark: SparkSession, name: str) -> None:
-    """Point every catalog partition of ``name`` at its folder under the table's location.
-
-    Renaming a table moves its folder, but a catalog that tracks partitions
-    keeps their old folders; dropping a table later deletes the folders its
-    partitions name.  Partition metadata is bounded by the partition count.
-    """
-    parts = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    if not parts:
-        return
-    base = _location(spark, name)
-    for (path,) in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect():
-        pairs = [kv.split("=", 1) for kv in path.split("/")]
-        spec = ", ".join(f"`{unquote(k)}` = {_literal(unquote(v))}" for k, v in pairs)
-        spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({spec}) SET LOCATION '{base}/{path}'")
-
-
 def insert_batch(df: DataFrame, name: str, schema: T.StructType | None = None) -> None:
     """Append ``df`` to the existing table ``name`` in one batch.
 
@@ -190,12 +166,38 @@ def insert_batch(df: DataFrame, name: str, schema: T.StructType | None = None) -
     and matched to its columns by name.
     """
     spark = df.sparkSession
-    if not table_exists(spark, name):
+    version = current_version(spark, name)
+    if version is None:
         raise ValueError(f"table {name} does not exist")
-    target = spark.table(name).schema
+    target = spark.table(version).schema
     rows = conform(df, schema or target, name)
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
-    rows.write.insertInto(name, overwrite=False)
+    rows.write.insertInto(version, overwrite=False)
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace the partitions of ``name`` that ``df`` has rows in; others are not written.
+
+    The table must have been stored with ``dynamic_partitions``.
+    """
+    spark = df.sparkSession
+    version = current_version(spark, name)
+    target = spark.table(version).schema
+    parts = [c.name for c in spark.catalog.listColumns(version) if c.isPartition]
+    ordered = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+    cluster_for_write(ordered, parts).write.insertInto(version, overwrite=True)
+    # Later reads in this session must list the rewritten partitions afresh.
+    spark.catalog.refreshTable(version)
+
+
+def newest_layer(rows: DataFrame, keys: Sequence[str], layer: str) -> DataFrame:
+    """Of each key only the rows of its greatest ``layer``.
+
+    Tables that grow by layers are never rewritten: a change appends the whole
+    new content of the keys it touches, with a greater layer.
+    """
+    newest = rows.groupBy(*keys).agg(F.max(layer).alias(layer))
+    return rows.join(newest, [*keys, layer], "left_semi")
 
 
 def stored_count(spark: SparkSession, name: str) -> int:

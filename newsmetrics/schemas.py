@@ -45,6 +45,12 @@ ARCHIVE_PAGES = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+ARCHIVE_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("landed_at", T.TimestampNTZType()),
+    T.StructField("content", T.StringType()),
+])
+
 # The six observation columns the metrics build reads.
 METRIC_INPUT_COLUMNS = (
     "country_name", "country_code", "date",

@@ -44,6 +44,11 @@ def read_archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return _read(spark, base_dir, "archive_pages", schemas.ARCHIVE_PAGES)
 
 
+def read_archive_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files of the archive's monthly layout, one row per file with its whole text."""
+    return _read(spark, base_dir, "archive_files", schemas.ARCHIVE_FILES)
+
+
 def scan_observations(observations: DataFrame) -> DataFrame:
     """The six columns the metrics build uses, unchanged, from every row."""
     return observations.select(*schemas.METRIC_INPUT_COLUMNS)

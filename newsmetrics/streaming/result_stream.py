@@ -12,8 +12,9 @@ micro-batch:
 3. collects the country-days the batch can change: days of its
    observations, days of its news rows, and the days of every landed news
    row whose (country, period) key the batch introduced;
-4. recomputes those days from all landed rows and replaces their result
-   rows; other days are not written.
+4. recomputes those days from all landed rows and stores them as a layer of
+   their own; the rows of other days are not written.  ``current_result`` reads
+   each day from its newest layer, ``compact_result`` folds the layers into one.
 
 Because every step reads all data seen so far and replaces whole
 country-days, the final table equals the batch build whatever the order or
@@ -34,13 +35,9 @@ from newsmetrics.operators.articles import filter_topics, tag_articles
 from newsmetrics.operators.common import broadcast_if_bounded
 from newsmetrics.operators.enrich import build_result
 from newsmetrics.operators.metrics import daily_sums, filter_countries_dates
+from newsmetrics.plans.tables import ensure_table, newest_layer, overwrite_partitions, replace_table
 from newsmetrics.sources.archive import article_occurrences
-from newsmetrics.streaming.streams import (
-    trigger_settings,
-    create_partitioned,
-    merge_by_key,
-    overwrite_partitions,
-)
+from newsmetrics.streaming.streams import create_partitioned, merge_by_key, trigger_settings
 
 OBS_LANDING = T.StructType([
     T.StructField("country_name", T.StringType()), T.StructField("country_code", T.StringType()),
@@ -57,7 +54,8 @@ KEYS = T.StructType([T.StructField("country_name", T.StringType()),
                      T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
                      T.StructField("part", T.StringType())])
 
-RESULT_STREAM = T.StructType([*schemas.RESULT.fields, T.StructField("part", T.StringType())])
+RESULT_STREAM = T.StructType([*schemas.RESULT.fields, T.StructField("batch_id", T.LongType())])
+DAY = ("country_name", "date")
 
 OBS_COLUMNS = ["country_name", "country_code", "date", "new_confirmed", "new_deceased",
                "new_persons_vaccinated"]
@@ -85,7 +83,7 @@ def start_result_stream(observations: DataFrame, pages: DataFrame, names: dict[s
     create_partitioned(spark, names["obs"], OBS_LANDING, ["month", "batch_id"])
     create_partitioned(spark, names["news"], NEWS_LANDING, ["month", "batch_id"])
     create_partitioned(spark, names["keys"], KEYS, ["part"])
-    create_partitioned(spark, names["result"], RESULT_STREAM, ["part"])
+    ensure_table(spark, names["result"], RESULT_STREAM, ["batch_id"], dynamic_partitions=True)
     candidates = _watched_keys(spark, metrics_params).checkpoint()
 
     both = (observations.select(F.lit("obs").alias("kind"), *OBS_COLUMNS)
@@ -138,18 +136,25 @@ def start_result_stream(observations: DataFrame, pages: DataFrame, names: dict[s
                         F.col("month").alias("period_month"))),
                         ["country_name", "period_year", "period_month"], "left_semi"))
         result = build_result(metrics, day_news, result_params.slots)
-        stale = days.withColumn("part", F.date_format("date", "yyyy-MM"))
-        current = spark.table(names["result"])
-        kept = current.join(broadcast_if_bounded(stale.select("part").distinct()), ["part"], "left_semi") \
-            .join(stale.select("country_name", "date"), ["country_name", "date"], "left_anti")
-        merged = kept.unionByName(result.withColumn("part", F.date_format("date", "yyyy-MM"))
-                                  .select(*current.columns))
-        overwrite_partitions(merged.checkpoint(), names["result"])
+        # A repeated micro-batch overwrites its own layer.
+        overwrite_partitions(result.withColumn("batch_id", F.lit(batch_id).cast("long")), names["result"])
 
     return (both.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**trigger_settings(trigger)).start())
 
 
+def current_result(spark: SparkSession, table: str) -> DataFrame:
+    """The result as of the last micro-batch: each country-day from its newest layer."""
+    return newest_layer(spark.table(table), DAY, "batch_id").select(*[f.name for f in schemas.RESULT.fields])
+
+
+def compact_result(spark: SparkSession, table: str) -> int:
+    """Fold all layers into one while the stream is stopped, for when reads grow slow; return the row count."""
+    # Any later micro-batch, and a repetition of the last one, comes after the folded layer.
+    folded = current_result(spark, table).withColumn("batch_id", F.lit(-1).cast("long"))
+    return replace_table(folded, table, RESULT_STREAM, ["batch_id"], dynamic_partitions=True)
+
+
 def _news_with_period(tagged: DataFrame) -> DataFrame:
     from newsmetrics.functions.jsonfields import article_variant, long_field, string_field, text_field
     from newsmetrics.functions.timeparse import parse_offset_time

@@ -32,7 +32,7 @@ def rows_of_spark(df) -> Counter:
 
 def duckdb_rows(sql: str, base_dir: str) -> Counter:
     con = duckdb.connect()
-    for t in ("observations", "locations", "archive_pages"):
+    for t in ("observations", "locations", "archive_pages", "archive_files"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
     rows = con.execute(sql).fetchall()
     con.close()

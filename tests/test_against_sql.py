@@ -51,6 +51,9 @@ CASES = {
     "country_cooccurrence": (jobs.country_cooccurrence, A.COUNTRY_COOCCURRENCE_SQL),
     "archive_unnest_load": (jobs.archive_unnest_load, A.ARCHIVE_UNNEST_LOAD_SQL),
     "result_from_landed_archive": (jobs.result_from_landed_archive, A.RESULT_SQL),
+    "archive_fetch_load": (jobs.archive_fetch_load, A.ARCHIVE_FETCH_LOAD_SQL),
+    "national_figures_load": (jobs.national_figures_load, M.NATIONAL_FIGURES_SQL),
+    "result_changes": (jobs.result_changes, A.RESULT_CHANGES_SQL),
 }
 
 
@@ -63,6 +66,12 @@ def test_matches_sql(spark, data_dir, name, scale):
     assert_same(job(spark, base), sql, base)
 
 
+@pytest.mark.parametrize("name, sql", [("watchlist_extend", A.EXTENDED_RESULT_SQL), ("metrics_upsert_late", M.DAILY_SUMS_SQL)])
+def test_stored_job_matches_sql(spark, data_dir, name, sql):
+    base = f"{data_dir}/sf0.01"
+    assert_same(getattr(jobs, name)(spark, base), sql, base)
+
+
 def test_news_rows_match_sql(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     news = jobs._news(spark, base).drop("created_at")

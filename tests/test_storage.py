@@ -23,48 +23,70 @@ def namespace(spark):
 
 
 def _names(spark, namespace):
-    return [t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary]
+    return sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary)
+
+
+class Killed(BaseException):
+    """Ends a replacement like the death of its process: nothing handles it."""
 
 
 @pytest.mark.parametrize("parts", [(), ("part",)])
-@pytest.mark.parametrize("failing", [1, 2])
-@pytest.mark.parametrize("after", [False, True])
-def test_failed_switch_keeps_the_old_rows(spark, namespace, monkeypatch, parts, failing, after):
+@pytest.mark.parametrize("step", ["written", "shown", "dropped"])
+def test_a_killed_replacement_leaves_all_old_or_all_new_rows(spark, namespace, monkeypatch, parts, step):
     name = f"{namespace}.kept"
     old = spark.range(5).withColumn("part", F.col("id") % 2)
     tables.replace_table(old, name, partition_by=parts)
-    rename, calls = tables._rename, []
 
-    def broken(*args):
-        calls.append(args)
-        if len(calls) == failing and not after:
-            raise RuntimeError("made-up failure")
-        rename(*args)
-        if len(calls) == failing:
-            raise RuntimeError("made-up failure")
-
-    monkeypatch.setattr(tables, "_rename", broken)
-    with pytest.raises(RuntimeError):
+    def die(*args):
+        raise Killed
+
+    show = tables._show
+    monkeypatch.setattr(tables, "_show" if step != "dropped" else "drop_table",
+                        die if step != "shown" else lambda *args: (show(*args), die()))
+    with pytest.raises(Killed):
         tables.replace_table(old.where("id < 2"), name, partition_by=parts)
     monkeypatch.undo()
+    assert spark.table(name).count() == (5 if step == "written" else 2)
+    assert tables.replace_table(old.where("id < 3"), name, partition_by=parts) == 3
+
+
+def test_failures_leave_nothing_behind(spark, namespace, monkeypatch):
+    name = f"{namespace}.kept"
+    tables.replace_table(spark.range(5), name)
+    names = _names(spark, namespace)
+
+    def broken(*args):
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_show", broken)
+        with pytest.raises(RuntimeError):
+            tables.replace_table(spark.range(2), name)
+    with pytest.raises(Exception, match="made-up failure"):
+        tables.replace_table(spark.range(2).select(F.raise_error(F.lit("made-up failure")).alias("id")), name)
+    assert _names(spark, namespace) == names and len(names) == 2
     assert spark.table(name).count() == 5
-    assert _names(spark, namespace) == ["kept"]
-    assert tables.replace_table(old.where("id < 2"), name, partition_by=parts) == 2
-    assert _names(spark, namespace) == ["kept"]
+    tables.drop_table(spark, name)
+    assert _names(spark, namespace) == []
 
 
-def test_interrupted_switch_is_restored(spark, namespace):
-    name = f"{namespace}.cut"
-    tables.replace_table(spark.range(3), name)
-    tables._rename(spark, name, f"{name}__previous_0123456789ab")
-    tables.ensure_table(spark, name, spark.range(1).schema)
-    assert spark.table(name).count() == 3
+def test_columns_may_change_and_foreign_tables_stay(spark, namespace, monkeypatch):
+    name = f"{namespace}.kept"
+    tables.replace_table(spark.range(5), name)
+    monkeypatch.setattr(tables, "_WRITTEN", set())
+    tables.replace_table(spark.range(2).select(F.col("id").cast("string").alias("other")), name)
+    assert spark.table(name).columns == ["other"]
+    assert len(_names(spark, namespace)) == 3
+    spark.range(3).write.saveAsTable(f"{namespace}.foreign")
+    with pytest.raises(ValueError, match="foreign"):
+        tables.replace_table(spark.range(1), f"{namespace}.foreign")
+    assert spark.table(f"{namespace}.foreign").count() == 3
 
 
 def test_tables_lie_in_the_warehouse(spark, namespace):
     tables.replace_table(spark.range(1), f"{namespace}.placed")
-    place = tables._location(spark, f"{namespace}.placed").removeprefix("file:")
-    assert place.startswith(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"))
+    place = spark.table(f"{namespace}.placed").inputFiles()[0].removeprefix("file:").lstrip("/")
+    assert place.startswith(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:").lstrip("/"))
 
 
 def test_missing_declared_column_is_an_error(spark, tmp_path):
@@ -73,19 +95,10 @@ def test_missing_declared_column_is_an_error(spark, tmp_path):
         src.read_locations(spark, str(tmp_path))
 
 
-def test_fetch_and_land_only_what_is_missing(spark, namespace):
-    def fetch(year, month, page):
-        # Made-up responses: one month is never available.
-        if month == 3:
-            return 500, None
-        return 200, json.dumps({"response": {"docs": [{"_id": f"{year}-{month}-{i}"} for i in range(month)]}})
-
-    wanted = spark.createDataFrame([(2020, 1), (2020, 2), (2020, 3), (2020, 1)], "period_year int, period_month int")
-    pages, articles = f"{namespace}.pages", f"{namespace}.articles"
-    landing.fetch_wanted(wanted, pages, fetch)
-    assert spark.table(pages).count() == 3
-    landing.fetch_wanted(wanted, pages, fetch)
-    assert [tuple(r) for r in spark.table(pages).groupBy("period_month").count().orderBy("period_month").collect()] == [(1, 1), (2, 1), (3, 2)]
+def test_articles_are_landed_once(spark, namespace):
+    # Made-up responses, one of them without articles.
+    rows = [(i, 2020, i, 1, None, 200, json.dumps({"response": {"docs": [{"_id": f"{i}-{k}"} for k in range(i)]}})) for i in range(3)]
+    pages = spark.createDataFrame(rows, schemas.ARCHIVE_PAGES)
     for _ in range(2):
-        landing.land_articles(spark.table(pages), articles)
-        assert spark.table(articles).count() == 3
+        landing.land_articles(pages, f"{namespace}.articles")
+        assert spark.table(f"{namespace}.articles").count() == 3

@@ -26,7 +26,7 @@ def test_wall_time_and_lag(spark, zone):
 
 def test_only_one_whole_json_object_is_a_good_body(spark):
     good = '{"response": {"docs": [{"a": 1}]}}'
-    bodies = [good, f" {good}\n", f"{good}<html>", good + good, f"{good},{good}", f"[{good}]", '{"response": {}}', "", None, good[:-3]]
+    bodies = [good, f" {good}\n", f"{good}<html>", good + good, f"{good},{good}", f"[{good}]", f"{good}] junk", f"{good}}} junk", f"{good}]}}", '{"response": {}}', "", None, good[:-3]]
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     assert [r[0] for r in rows.where(is_good_response(F.col("body"))).collect()] == [0, 1]
 
