@@ -52,12 +52,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under a model learned from nine tenths of them."""
-    docs = read_table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 10) == 0
-    model = backoff_lm.fit_backoff(docs.where(~held_out))
-    scored = backoff_lm.score_texts(docs, model)
+    counted = backoff_lm.count_ngrams(read_table(spark, folder, "documents"), ~held_out)
+    scored = backoff_lm.score_texts(counted).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                         F.lit(model.weights.total).cast("long").alias("train_tokens"), "base_score", "score")
+                         F.lit(counted.weights.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from newsmetrics.llm import (backoff_lm, decontaminate, exact_duplicates, language, licenses, mixing, near_duplicates,
                              quality, token_files, toxicity)
@@ -168,36 +169,42 @@ def test_token_file_opens_single_frames_and_notices_damage():
         held.tokens(0)
 
 
-def test_backoff_model_is_a_distribution_and_base_scores_match(spark):
+def test_backoff_automaton(spark):
+    """Scores against sums over a recursive definition, which is a distribution after every context."""
     rng = random.Random(9)
-    texts = [*ODD, *(prose(rng, 40) for _ in range(60)), *(f"rare{i} word{i} pair{i}" for i in range(900))]
-    weights = (model := backoff_lm.fit_backoff(corpus(spark, texts))).weights
+    learned = [*ODD, *(prose(rng, 40) for _ in range(60)), *(f"rare{i} word{i} pair{i}" for i in range(900))]
+    texts = [*learned, "wholly unseen", "the unseen river walks", "rare800 word801 pair802"]
+    counted = backoff_lm.count_ngrams(corpus(spark, texts), F.col("doc_id") < len(learned))
+    weights = counted.weights
     tokens = [[*lower(t).split(), None] for t in texts]
-    counts = Counter(tuple(t[i:i + n]) for t in tokens for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    counts = Counter(tuple(t[i:i + n]) for t in tokens[:len(learned)] for n in (1, 2, 3) for i in range(len(t) - n + 1))
     words = [g[0] for g in counts if len(g) == 1]
-    assert (weights.total, weights.distinct) == (sum(map(len, tokens)), len(words))
+    assert (weights.total, weights.distinct) == (sum(map(len, tokens[:len(learned)])), len(words))
 
     def probability(context, word):
-        if not context:
-            return weights.single(np.array([counts[word,]]))[0]
-        return weights.longer(len(context) + 1, counts[*context, word], np.array(counts[context]), probability(context[1:], word))
+        mass = weights.masses[len(context)]
+        times = counts[context] if context else weights.total
+        shorter = probability(context[1:], word) if context else 1 / (len(words) + 1)
+        return (counts[*context, word] + mass * shorter) / (times + mass)
 
     for context in [(), *rng.sample([g for g in counts if len(g) < 3 and g[-1] is not None], 12), (b"never", b"the")]:
         assert sum(probability(context, w) for w in [*words, b"unseen"]) == pytest.approx(1)
-    for r in backoff_lm.score_texts(corpus(spark, [*texts, "wholly unseen"]), model).collect():
-        mine = tokens[r.doc_id] if r.doc_id < len(tokens) else [b"wholly", b"unseen", None]
+    rows = {r.id: r for r in backoff_lm.score_texts(counted).collect()}
+    assert len(rows) == len(texts)
+    for i, r in rows.items():
+        mine = tokens[i]
         base = sum(np.log10((counts[w,] + 0.1) / (weights.total + 0.1 * (len(words) + 1))) for w in mine)
         assert (r.n_tokens, r.n_known) == (len(mine), sum((w,) in counts for w in mine)) and r.base_score == pytest.approx(base)
-        assert r.score < 0
         if len(mine) < 100:
-            assert r.score == pytest.approx(sum(np.log10(probability(tuple(mine[max(0, i - 2):i]), w)) for i, w in enumerate(mine)))
+            assert r.score == pytest.approx(sum(np.log10(probability(tuple(mine[max(0, k - 2):k]), w)) for k, w in enumerate(mine)))
+    assert rows[len(ODD) + 60 + 800].score > rows[len(texts) - 1].score + 2
 
 
-def test_backoff_model_knows_pairs_of_rare_words(spark):
-    texts = [f"rare{i} word{i} pair{i}" for i in range(900)]
-    model = backoff_lm.fit_backoff(corpus(spark, texts))
-    seen, mixed = (r.score for r in backoff_lm.score_texts(corpus(spark, [texts[800], "rare800 word801 pair802"]), model).orderBy("doc_id").collect())
-    assert seen > mixed + 2
+def test_backoff_automaton_of_an_empty_table_or_without_training(spark):
+    none = corpus(spark, ["a b"]).limit(0)
+    assert backoff_lm.score_texts(backoff_lm.count_ngrams(none, F.lit(True))).collect() == []
+    (row,) = backoff_lm.score_texts(backoff_lm.count_ngrams(corpus(spark, ["a b"]), F.lit(False))).collect()
+    assert (row.n_tokens, row.n_known) == (3, 0) and row.score == pytest.approx(0)
 
 
 def test_licenses(spark):
