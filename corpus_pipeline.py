@@ -31,6 +31,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     documents stay.
     """
     model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
+    if not model.taught:
+        return docs
     score = free_name(docs, "quality_score")
     return quality.score_quality(docs, model, score).where(F.col(score) >= 0.5).select(*docs.columns)
 
@@ -62,8 +64,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the mix into token files and list the documents they hold."""
-    return token_files.read_digests(token_files.write_tokens(docs, fresh_dir(spark, "tokens"), tokenizer_path()))
+    """Tokenise the mix into token files, in its shuffled order, and list the documents they hold."""
+    return token_files.read_digests(token_files.write_tokens(docs, fresh_dir(spark, "tokens"), tokenizer_path(), by_id=False))
 
 
 STAGES = [

@@ -33,11 +33,11 @@ from newsmetrics.llm.common import stored
 #: Words of the longest n-grams.
 LONGEST = 3
 #: Bytes of text in a chunk; a longer text is a chunk of its own.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 3 << 20
 #: Bytes of text per bucket.
 BUCKET_BYTES = 16 << 20
 #: Tokens for which one automaton is built.
-WALK = 200_000
+WALK = 100_000
 #: The end of a text, a token that no word's hash equals but by chance.
 END = W.mix(np.array([0x656E64], np.uint64))
 
@@ -306,6 +306,7 @@ def _score(weights: Weights):
         if len(counts) != len(distinct):
             raise ValueError("the counts of a chunk of texts are not complete")
         counts = np.where(keys > 0, counts[place].reshape(keys.shape), -1)
+        del distinct, place
         add = lambda values: pa.array(np.add.reduceat(values, bounds[:-1]))
         return pa.table({"id": texts.column("id"), "n_tokens": pa.array(np.diff(bounds)), "n_known": add((counts[0] > 0).astype(np.int64)),
                          "base_score": add(weights.base(counts[0])), "score": pa.array(walk_texts(keys, counts, bounds, weights))})

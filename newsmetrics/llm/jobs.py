@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newsmetrics.llm import (alignment, backoff_lm, decontaminate, exact_duplicates, language, licenses, mixing,
                              near_duplicates, quality, simhash, token_files, toxicity)
-from newsmetrics.llm.common import fold, labelled_sample, read_table
+from newsmetrics.llm.common import fold, read_table
 from newsmetrics.session import fresh_dir
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -30,9 +30,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 5) == 0
     labels = read_table(spark, folder, "labels").where(~held_out)
-    sample = labelled_sample(docs, labels, "toxic", toxicity.FIT_DOCUMENTS)
-    rows = sorted(sample.select("__id", "__label", F.coalesce("text", F.lit(""))).collect())
-    model = toxicity.fit_toxicity([r[2] for r in rows], [r[1] for r in rows])
+    model = toxicity.fit_toxicity(docs, labels)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -137,13 +137,14 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``source_size``, ``target`` (words wanted from its source), ``copies``,
     ``taken`` (``size * copies``) and ``shards`` (one entry per copy).  Null
     and empty texts have size 0 and come along with their block; a null
-    source is a source of its own.  The plan depends only on the rows and
+    source is a source of its own.  A source without any word has target 0 and
+    stays out of the mix.  The plan depends only on the rows and
     ``seed``, not on how they are partitioned.  An empty table gives none.
     """
     sized = stored(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), text_size(F.col(text_col)).alias("size"),
                                F.xxhash64(F.lit(seed), F.col(id_col), F.col(text_col)).alias("draw")), "mix-sizes")
     sources = stored(source_targets(sized), "mix-sources")
-    whole = F.coalesce(F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(MOST_COPIES)), F.lit(0)).alias("whole")
+    whole = F.least(F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)), F.lit(MOST_COPIES)).alias("whole")
     blocks = F.least(F.ceil(F.col("rows") / BLOCK_ROWS), F.lit(BLOCKS)).alias("spread")
     known = sources.select("source_no", F.col("source").alias("name"), "source_size", "target", whole, blocks)
     placed = sized.join(broadcast_if_bounded(known), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")

@@ -89,6 +89,8 @@ class QualityModel:
     spreads: list[np.ndarray]
     weights: list[np.ndarray]
     blend: np.ndarray
+    #: Whether there were labels of both kinds to learn from.
+    taught: bool = True
 
     def score(self, views: list[np.ndarray]) -> np.ndarray:
         margins = [View.margin((x - m) / s, w) for x, m, s, w in zip(views, self.means, self.spreads, self.weights)]
@@ -105,7 +107,7 @@ def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndar
     spreads = [np.maximum(x.std(axis=0), 0.02) if len(x) else np.ones(x.shape[1]) for x in both]
     if len(np.unique(y)) < 2:
         level = (y.sum() + 0.5) / (len(y) + 1)
-        return QualityModel(means, spreads, [np.zeros(m.size + 1) for m in means], np.array([0.0, 0.0, np.log(level / (1 - level))]))
+        return QualityModel(means, spreads, [np.zeros(m.size + 1) for m in means], np.array([0.0, 0.0, np.log(level / (1 - level))]), False)
     views = [View((a - m) / s, (b - m) / s) for a, b, m, s in zip(labelled, unlabelled, means, spreads)]
     judge = np.arange(len(y)) % 4 == 3
     if len(np.unique(y[judge])) < 2 or len(np.unique(y[~judge])) < 2:

@@ -245,10 +245,11 @@ def _writer(folder: str, tokenizer_path: str, width: int, end_id: int):
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", by_id: bool = True) -> DataFrame:
     """Encode every whole text and write token files to ``folder`` in ascending identifier order.
 
-    ``folder`` must be reachable from every executor.  ``end_id`` follows each
+    With ``by_id`` false the documents keep their order instead, such as that of
+    a shuffled mix; every input partition becomes a file.  ``folder`` must be reachable from every executor.  ``end_id`` follows each
     document.  A null text counts as empty; null identifiers come first; rows
     that repeat an identifier are all written.  Other columns are not read.
     Returns one row per file: ``part`` (its place in the order), ``path``,
@@ -258,7 +259,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("content"))
     files, root = _place(folder)
     files.create_dir(root, recursive=True)
-    placed = rows.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first(), "content")
+    placed = rows
+    if by_id:
+        placed = rows.repartitionByRange(F.col("id").asc_nulls_first()).sortWithinPartitions(F.col("id").asc_nulls_first(), "content")
     written = stored(placed.mapInArrow(_writer(folder, tokenizer_path, id_width(tokenizer_path), end_id),
                                        "part long, path string, documents long, tokens long"), "token-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -283,5 +286,6 @@ def read_digests(files: DataFrame) -> DataFrame:
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
     and ``ids_crc32`` (over the ids as little-endian unsigned 32-bit integers).
     """
-    return files.select("path", "start").repartition("path").mapInArrow(
+    # With a number given, Spark does not merge the small rows into one task.
+    return files.select("path", "start").repartition(max(1, files.count())).mapInArrow(
         _reader, "doc_id long, start long, n_tokens long, ids_crc32 long")

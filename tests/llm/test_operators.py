@@ -6,6 +6,7 @@ All texts, insults and licence lines in this file are made up for the tests.
 from __future__ import annotations
 
 import io
+import os
 import random
 import re
 import zlib
@@ -226,21 +227,45 @@ def test_language(spark):
 
 
 @pytest.fixture(scope="module")
-def insult_model():
+def insult_model(spark):
     rng = random.Random(7)
     texts = [prose(rng, 60) + (f". You {rng.choice(['zonkhead', 'grimblewit'])}! " if i % 5 == 0 else ". ") + prose(rng, 30) for i in range(400)]
-    return toxicity.fit_toxicity(texts, [int(i % 5 == 0) for i in range(400)])
+    docs = corpus(spark, [*texts, None, ""]).unionByName(corpus(spark, texts[:3]))
+    labels = [(i, int(i % 5 == 0)) for i in range(400)] + [(None, 1), (401, 0), (9999, 1)]
+    return toxicity.fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
-def test_toxicity_tolerates_gaps(insult_model):
-    bad = insult_model.score(pa.array(["such a zonkhead", "a zonk-head", "GRIMBLEWIT."]))
-    good = insult_model.score(pa.array([None, "", prose(random.Random(70), 500), "a" * 100_000]))
-    assert bad.min() > 0.5 > good.max()
+@pytest.mark.parametrize("hidden", ["such a zonkhead", "a zonk-head", "GRIMBLEWIT.", "a zonkxhead", "z-o-n-k-h-e-a-d", "z o n k h e a d", "zonk...head",
+                                    "zonnkhead", "zonkh3ad", "grimbblewit", "grim8lewit", "you g.r.i.m.b.l.e.w.i.t there"])
+def test_toxicity_tolerates_gaps_and_inserted_letters(insult_model, hidden):
+    assert insult_model.score(pa.array([f"The river walks. {hidden}"]))[0] > 0.5
 
 
-@pytest.mark.xfail(reason="a letter slipped into the middle of a long word still hides it")
-def test_toxicity_tolerates_a_letter_in_the_middle(insult_model):
-    assert insult_model.score(pa.array(["a zonkxhead"]))[0] > 0.5
+def test_toxicity_leaves_clean_texts_alone(spark, insult_model):
+    rng = random.Random(70)
+    texts = [*ODD, *(prose(rng, 200) for _ in range(40)), "a b c d e f g h i j k l m n o p", "1 2 3 4 5"]
+    scored = toxicity.score_toxicity(corpus(spark, texts).unionByName(corpus(spark, texts[:9])), insult_model).collect()
+    assert len(scored) == len(texts) + 9 and max(r.score for r in scored) < 0.5
+
+
+def test_toxicity_without_both_labels(spark):
+    docs, labels = corpus(spark, ["fine", "words"]), "doc_id long, toxic int"
+    for rows in ([], [(0, 0), (1, 0)], [(0, 1)]):
+        model = toxicity.fit_toxicity(docs, spark.createDataFrame(rows, labels))
+        assert len({r.score for r in toxicity.score_toxicity(docs, model).collect()}) == 1
+
+
+def test_mixing_with_a_source_without_words(spark):
+    docs = spark.createDataFrame([*((i, "some words here", "a") for i in range(50)), (50, "", "b"), (51, None, "b")], "doc_id long, text string, source string")
+    plan = {r.doc_id: r for r in mixing.mixing_plan(docs).collect()}
+    assert len(plan) == 52 and (plan[50].taken, plan[50].target, plan[51].source_size) == (0, 0, 0)
+    assert sum(r.taken for r in plan.values()) == 150
+
+
+def test_token_files_keep_the_order_of_a_mix(spark):
+    docs = spark.createDataFrame([(i, f"word {i}") for i in (5, 3, 9, 3, 1)], "doc_id long, text string").coalesce(1)
+    files = token_files.write_tokens(docs, fresh_dir(spark, "tokens"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), by_id=False)
+    assert [r.doc_id for r in token_files.read_digests(files).orderBy("start").collect()] == [5, 3, 9, 3, 1]
 
 
 def test_quality_views_learn_and_accept_nulls(spark):
@@ -258,6 +283,6 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id string, text string")
     for found in (exact_duplicates.exact_duplicates(docs), near_duplicates.near_duplicates(docs), mixing.mixing_plan(docs),
                   decontaminate.find_contamination(docs, bench), licenses.scan_licenses(docs),
-                  language.identify_language(docs, language.learn_profiles(docs)), backoff_lm.score_texts(docs, backoff_lm.fit_backoff(docs)),
+                  language.identify_language(docs, language.learn_profiles(docs)), backoff_lm.score_texts(backoff_lm.count_ngrams(docs, F.lit(True))),
                   quality.score_quality(docs, quality.fit_quality(docs, spark.createDataFrame([], "doc_id long, quality int")))):
         assert found.count() == 0

@@ -18,7 +18,11 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
     spark.createDataFrame([(i, 1) for i in range(9)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    _, near, clean, mix, _ = [stage for _, stage in corpus_pipeline.STAGES]
+    quality, near, clean, mix, _ = [stage for _, stage in corpus_pipeline.STAGES]
+    for label in (0, 1):
+        other = str(tmp_path / f"labels-{label}")
+        spark.createDataFrame([(i, label) for i in range(9)], "doc_id long, quality int").write.parquet(f"{other}/labels.parquet")
+        assert quality(spark, docs, other).count() == docs.count()
     kept = near(spark, docs, folder)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(45) if i not in (40, 41)]
