@@ -4,44 +4,38 @@ The automaton accepts every run of words of every template.  Following it word
 by word gives, at each place of a text, the longest run ending there that some
 template contains (its matching statistics).  Long runs of one template are
 chained into spans, and the share of the template they cover is its score.
-Runs that hold a whole phrase, such as "all rights reserved", are reported
-wherever they stand.
+A span names its licence if it holds the whole template or enough of its words
+that no ordinary legal phrase does; where spans of several licences overlap,
+the one that explains most words stands.  Runs that hold a whole phrase, such
+as "all rights reserved", are reported wherever they stand.
 """
 
 from __future__ import annotations
 
+import posixpath
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmetrics.llm import words as W
+from newsmetrics.llm.license_texts import TEMPLATES
 
 #: Phrases reported wherever their words stand together, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Customary wording of licence notices, as published with the licences.
-TEMPLATES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License. "
-                  "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0. Unless required by applicable law or agreed to in writing, "
-                  "software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
-    "mit": "Released under the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, "
-           "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-           "copies of the Software, and to permit persons to whom the Software is furnished to do so.",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
-           "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
-    "gpl-3.0": "This work is licensed under the GNU General Public License, version 3. This program is free software: you can redistribute it and/or modify it under the terms of "
-               "the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0. This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-}
-
 #: Words in a run that count as template text rather than chance.
 LONG_RUN = 5
 #: Words between two runs of one template that still belong to one span.
 GAP = 8
+#: Words of a template that name its licence, unless the template is shorter.
+LEAST_MATCH = 20
+#: Bytes of licence texts that every task may hold.
+MAX_TEMPLATE_BYTES = 8 << 20
 
 
 class SuffixAutomaton:
@@ -117,9 +111,9 @@ class SuffixAutomaton:
 class Scanner:
     """Finds phrases and template text in the hashed words of documents."""
 
-    def __init__(self, phrases: dict[str, str], templates: dict[str, str]) -> None:
-        texts = [*phrases, *templates.values()]
-        self.labels = [*phrases.values(), *templates]
+    def __init__(self, phrases: dict[str, str], templates: dict[str, tuple[str, ...]]) -> None:
+        texts = [*phrases, *(text for known in templates.values() for text in known)]
+        self.labels = [*phrases.values(), *(label for label, known in templates.items() for _ in known)]
         self.phrases = len(phrases)
         self.words = [b.hashes[b.bounds[d]:b.bounds[d + 1]].tolist() for b in W.blocks(pa.array(texts), W.LETTERS) for d in range(b.documents)]
         self.sizes = [len(w) for w in self.words]
@@ -128,11 +122,13 @@ class Scanner:
         self.pairs = np.unique(np.concatenate(pairs))
         self.sieve = np.zeros(1 << 20, bool)
         self.sieve[(self.pairs >> np.uint64(44)).astype(np.int64)] = True
+        self.openings = np.unique(np.array([p[0] for p, w in zip(pairs, self.words) if 1 < len(w) < LONG_RUN], np.uint64))
 
     def runs(self, block: W.Block) -> Iterator[tuple[int, int, int]]:
         """(document, first word, word after the last) of stretches made of template word pairs.
 
         Anything longer than one word that the automaton can follow lies within one.
+        Stretches too short for a long run are left out unless a short text may begin there.
         """
         pairs = W.window_hashes(block.hashes, 2)
         at = np.flatnonzero(self.sieve[(pairs >> np.uint64(44)).astype(np.int64)])
@@ -142,6 +138,9 @@ class Scanner:
             return
         breaks = np.flatnonzero(np.diff(at) > 1) + 1
         firsts, lasts = at[np.append(0, breaks)], at[np.append(breaks - 1, len(at) - 1)] + 2
+        opens = np.logical_or.reduceat(np.isin(pairs[at], self.openings), np.append(0, breaks))
+        worth = opens | (lasts - firsts >= LONG_RUN)
+        firsts, lasts = firsts[worth], lasts[worth]
         documents = np.searchsorted(block.bounds, firsts, side="right") - 1
         yield from zip(documents.tolist(), firsts.tolist(), lasts.tolist())
 
@@ -156,12 +155,31 @@ class Scanner:
                 for size, k in self.automaton.whole[state]:
                     if k < self.phrases and size <= length:
                         places[d].append((start + i + 1 - size, k))
+                    elif size < LEAST_MATCH and size <= length:
+                        matches[d].setdefault(k, []).append((start + i + 1 - size, start + i + 1))
                 ends = i + 1 == len(followed) or followed[i + 1][1] <= length
                 if ends and length >= LONG_RUN:
                     for k in self.automaton.owners[state]:
                         if k >= self.phrases:
                             matches[d].setdefault(k, []).append((start + i + 1 - length, start + i + 1))
-        return [{"places": sorted(set(p)), "spans": {k: chain_runs(m) for k, m in found.items()}} for p, found in zip(places, matches)]
+        return [{"places": sorted(set(p)), "spans": self.named(found)} for p, found in zip(places, matches)]
+
+    def named(self, matches: dict[int, list[tuple[int, int]]]) -> list[tuple[int, int, int, int]]:
+        """(template, first, last, words matched) of the spans that name a licence, by place.
+
+        Of overlapping spans the one with most matched words stays, of equal ones
+        the one that covers more of its template, then the first label.
+        """
+        spans = [(k, a, b, n) for k, runs in matches.items() for a, b, n in chain_runs(runs) if n >= min(LEAST_MATCH, self.sizes[k])]
+        kept: list[tuple[int, int, int, int]] = []
+        taken: list[tuple[int, int]] = []
+        for k, a, b, n in sorted(spans, key=lambda s: (-s[3], -s[3] / self.sizes[s[0]], self.labels[s[0]], s)):
+            at = bisect_left(taken, (b,)) - 1
+            if at >= 0 and taken[at][1] > a:
+                continue
+            insort(taken, (a, b))
+            kept.append((k, a, b, n))
+        return sorted(kept, key=lambda s: (s[1], s))
 
 
 def chain_runs(runs: list[tuple[int, int]], gap: int = GAP) -> list[tuple[int, int, int]]:
@@ -195,20 +213,34 @@ def _scan(phrases: tuple, templates: tuple):
                 for found in scanner.scan(block):
                     places.append([{"label": scanner.labels[k], "first": a} for a, k in found["places"]])
                     spans.append([{"label": scanner.labels[k], "first": a, "last": b, "matched": n, "coverage": min(1.0, n / scanner.sizes[k])}
-                                  for k, chained in sorted(found["spans"].items()) for a, b, n in chained])
+                                  for k, a, b, n in found["spans"]])
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, f.type) for x, f in zip((counts, places, spans), _FOUND))],
                                              names=["id", *_FOUND.names])
     return task
 
 
+def read_templates(spark: SparkSession, folder: str) -> dict[str, tuple[str, ...]]:
+    """Whole licence texts from a folder of text files, labelled by file name without its ending.
+
+    They can be added to ``TEMPLATES`` to find passages of long licences too.
+    More than ``MAX_TEMPLATE_BYTES`` in all is an error, as every task holds them.
+    """
+    files = spark.read.text(folder, wholetext=True).select("_metadata.file_name", "_metadata.file_size", "value")
+    size = files.agg(F.sum("file_size")).first()[0] or 0
+    if size > MAX_TEMPLATE_BYTES:
+        raise ValueError(f"{folder} holds {size} bytes; licence texts may have {MAX_TEMPLATE_BYTES} in all")
+    return {posixpath.splitext(r.file_name)[0]: (r.value,) for r in files.orderBy("file_name").collect()}
+
+
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  phrases: dict[str, str] | None = None, templates: dict[str, str] | None = None) -> DataFrame:
+                  phrases: dict[str, str] | None = None, templates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Licence phrases and template passages of every document.
 
     Words are runs of letters and digits, with A-Z in lower case.  Returns one
     row per input row: ``id_col``, ``n_words``, ``phrases`` (label and first
     word of each place) and ``spans`` (label, word range, words matched and
-    the covered share of the template).  Null and empty texts hold nothing.
+    the covered share of the template).  Phrases and templates of a single word
+    are not found.  Null and empty texts hold nothing.
     Other columns are not read.  An empty table gives none.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("content"))

@@ -209,13 +209,34 @@ def test_backoff_automaton_of_an_empty_table_or_without_training(spark):
 
 
 def test_licenses(spark):
-    texts = [*ODD, "All rights-reserved. CC BY all rights reserved", licenses.TEMPLATES["mit"].upper(), "licensed under the moon"]
+    texts = [*ODD, "All rights-reserved. CC BY all rights reserved", licenses.TEMPLATES["mit"][-1].upper(), "licensed under the moon"]
     rows = {r.doc_id: r for r in licenses.license_report(licenses.scan_licenses(corpus(spark, texts))).collect()}
     assert (rows[8].n_base, rows[8].first_word, rows[8].last_word, rows[8].base_labels) == (3, 0, 5, "cc-by,reserved")
     assert (rows[9].labels, rows[9].score, rows[9].n_base) == ("mit", 1.0, 0)
     assert all((rows[i].labels, rows[i].score) == ("", 0.0) for i in (0, 1, 2, 3, 10))
 
 
+def test_licences_are_named_by_substantial_parts_only(spark):
+    whole = {label: texts[-1] for label, texts in licenses.TEMPLATES.items()}
+    part = {label: " ".join(text.split()[-45:]) for label, text in whole.items() if label in ("mit", "isc", "zlib", "mpl-2.0", "apache-2.0")}
+    named = [*whole.items(), *part.items(), ("mit", "This work is licensed under the MIT License"), ("gpl-2.0", "// SPDX-License-Identifier: GPL-2.0-only")]
+    clean = ["under the terms of the lease", "Unless required by applicable law or agreed to in writing, the tenant pays.",
+             "permission is hereby granted to enter the garden", "without express or implied warranty of any kind"]
+    texts = [f"Preface of three words. {text} And the end." for text in [t for _, t in named] + clean]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    rows = {r.doc_id: r for r in licenses.license_report(licenses.scan_licenses(docs, phrases={})).collect()}
+    assert [rows[i].labels for i in range(len(texts))] == [label for label, _ in named] + [""] * len(clean)
+
+
+def test_licence_texts_from_a_folder(spark, tmp_path):
+    rng = random.Random(8)
+    own = prose(rng, 300)
+    (tmp_path / "house-rules.txt").write_text(own)
+    docs = spark.createDataFrame([(1, " ".join(own.split()[100:140])), (2, prose(rng, 40))], "doc_id long, text string")
+    found = licenses.scan_licenses(docs, templates=licenses.TEMPLATES | licenses.read_templates(spark, str(tmp_path)))
+    assert {r.doc_id: r.labels for r in licenses.license_report(found).collect()} == {1: "house-rules", 2: ""}
+
+
 def test_language(spark):
     words = {"en": ["the", "with", "house", "thing", "weather"], "de": ["der", "nicht", "haus", "schön", "wetter"]}
     rng = random.Random(5)
