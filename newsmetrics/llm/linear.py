@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 
@@ -21,17 +23,31 @@ def squared_hinge_svm(x: np.ndarray, y: np.ndarray, cost: float = 1.0, rounds: i
     return w
 
 
-def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, weight: np.ndarray | None = None, rounds: int = 40) -> np.ndarray:
-    """Weights (the last one is the bias) of a logistic regression; y is 0 or 1."""
+@dataclass
+class Bowl:
+    """The loss of many rows near ``centre``, by its slope and curvature there."""
+
+    centre: np.ndarray
+    slope: np.ndarray
+    curve: np.ndarray
+
+
+def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, more: Bowl | None = None, rounds: int = 40) -> np.ndarray:
+    """Weights (the last one is the bias) of a logistic regression; y is 0 or 1.
+
+    ``more`` adds the loss of rows that are not at hand.
+    """
     x = np.column_stack([x, np.ones(len(x))])
-    weight = np.ones(len(x)) if weight is None else weight
     penalty = np.full(x.shape[1], ridge)
     penalty[-1] = 1e-3
     w = np.zeros(x.shape[1])
     for _ in range(rounds):
         p = sigmoid(x @ w)
-        slope = x.T @ (weight * (p - y)) + penalty * w
-        curve = (x * (weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + np.diag(penalty)
+        slope = x.T @ (p - y) + penalty * w
+        curve = (x * np.maximum(p * (1 - p), 1e-6)[:, None]).T @ x + np.diag(penalty)
+        if more is not None:
+            slope += more.slope + more.curve @ (w - more.centre)
+            curve += more.curve
         step = np.linalg.solve(curve, slope)
         w -= step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
         if np.abs(step).max() < 1e-7:

@@ -1,17 +1,19 @@
 """Document quality by co-training a text classifier and a metadata classifier.
 
 Two logistic regressions see different sides of a document: its characters and
-words, and its metadata (source, language, recorded length).  Starting from the labelled rows, each
-round lets either one label the unlabelled documents it is surest of, as a
-teacher for the other.  A view teaches only while its sure answers prove right
-on labelled rows set aside.  At the end both views are calibrated on those rows
-and combined, and every document is scored.
+words, and its metadata (source, language, recorded length).  Starting from the
+labelled rows, each round lets either one label all unlabelled documents it is
+sure of, as a teacher for the other.  These lessons are summed up where the
+documents are: only the slope and curvature of their loss reach the pupil, so
+every unlabelled document counts and none is collected.  A view teaches only
+while its sure answers prove right on labelled rows set aside.  At the end both
+views are calibrated on those rows and combined, and every document is scored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsmetrics.llm import words as W
-from newsmetrics.llm.common import labelled_sample
-from newsmetrics.llm.linear import logistic, sigmoid
+from newsmetrics.llm.common import labelled_sample, stored
+from newsmetrics.llm.linear import Bowl, logistic, sigmoid
 
-#: Labelled and unlabelled documents to learn from, at most.
+#: Labelled documents to learn from, at most.
 FIT_DOCUMENTS = 6_000
-FIT_UNLABELLED = 4_000
 ROUNDS = 4
 #: How sure a view must be of a pseudo-label, and how often such answers must be right.
 SURE, RIGHT = 0.95, 0.9
+#: What all lessons of a round weigh together, against the labelled rows.
+TRUST = 0.3
 
 _METADATA = ("source", "lang", "n_chars")
 _HASHED = 64
@@ -63,24 +66,8 @@ def metadata_features(source: list, lang: list, n_chars: list) -> np.ndarray:
     return out
 
 
-@dataclass
-class View:
-    """One classifier: standardised features, weights and calibration."""
-
-    x: np.ndarray
-    extra: np.ndarray
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    scale: np.ndarray = field(default_factory=lambda: np.array([1.0, 0.0]))
-
-    def fit(self, rows: np.ndarray, y: np.ndarray, pseudo: dict[int, int]) -> None:
-        more = sorted(pseudo)
-        x = np.concatenate([self.x[rows], self.extra[more]])
-        weight = np.concatenate([np.ones(len(rows)), np.full(len(more), 0.3)])
-        self.weights = logistic(x, np.concatenate([y, [pseudo[i] for i in more]]), weight=weight)
-
-    @staticmethod
-    def margin(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        return x @ weights[:-1] + weights[-1]
+def margin(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return x @ weights[:-1] + weights[-1]
 
 
 @dataclass
@@ -93,76 +80,135 @@ class QualityModel:
     taught: bool = True
 
     def score(self, views: list[np.ndarray]) -> np.ndarray:
-        margins = [View.margin((x - m) / s, w) for x, m, s, w in zip(views, self.means, self.spreads, self.weights)]
+        margins = [margin((x - m) / s, w) for x, m, s, w in zip(views, self.means, self.spreads, self.weights)]
         return sigmoid(np.clip(np.column_stack(margins), -20, 20) @ self.blend[:-1] + self.blend[-1])
 
 
-def co_train(labelled: list[np.ndarray], y: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views; every fourth labelled row is set aside to judge and calibrate them.
+def lesson_sums(views: list[np.ndarray], weights: list[np.ndarray], teaches: list[tuple[bool, bool]]) -> list[np.ndarray]:
+    """Per view, what the other view's sure answers on these rows teach it.
 
-    ``labelled`` and ``unlabelled`` hold one feature matrix per view.
+    ``teaches[k]`` says whether view k may teach label 0 and label 1.  Each result
+    holds the curvature of the loss, then its slope; the last column adds up the
+    features, so its last entry counts the rows.
+    """
+    margins = [margin(x, w) for x, w in zip(views, weights)]
+    out = []
+    for k, x in enumerate(views):
+        answer = sigmoid(margins[1 - k])
+        good, bad = (answer >= SURE) & teaches[1 - k][1], (answer <= 1 - SURE) & teaches[1 - k][0]
+        sure = good | bad
+        rows, p = np.column_stack([x[sure], np.ones(sure.sum())]), sigmoid(margins[k][sure])
+        out.append(rows.T @ np.column_stack([rows * (p * (1 - p))[:, None], p - good[sure], np.ones(len(rows))]))
+    return out
+
+
+def co_train(views: list[np.ndarray], y: np.ndarray, teach: Callable[[list, list], list[np.ndarray]], rounds: int = ROUNDS) -> list[np.ndarray]:
+    """Weights of both views and of their blend; every fourth labelled row is set aside to judge and calibrate them.
+
+    ``views`` hold the standardised features of the labelled rows.  ``teach`` gives the
+    ``lesson_sums`` of all unlabelled documents for the weights and permissions it gets.
     """
-    both = [np.concatenate(x) for x in zip(labelled, unlabelled)]
-    means = [x.mean(axis=0) if len(x) else np.zeros(x.shape[1]) for x in both]
-    spreads = [np.maximum(x.std(axis=0), 0.02) if len(x) else np.ones(x.shape[1]) for x in both]
-    if len(np.unique(y)) < 2:
-        level = (y.sum() + 0.5) / (len(y) + 1)
-        return QualityModel(means, spreads, [np.zeros(m.size + 1) for m in means], np.array([0.0, 0.0, np.log(level / (1 - level))]), False)
-    views = [View((a - m) / s, (b - m) / s) for a, b, m, s in zip(labelled, unlabelled, means, spreads)]
     judge = np.arange(len(y)) % 4 == 3
-    if len(np.unique(y[judge])) < 2 or len(np.unique(y[~judge])) < 2:
-        judge = np.ones(len(y), bool)
-    train = np.flatnonzero(~judge) if not judge.all() else np.arange(len(y))
-    lessons: list[dict[int, int]] = [{}, {}]
+    train = ~judge
+    if len(np.unique(y[judge])) < 2 or len(np.unique(y[train])) < 2:
+        judge = train = np.ones(len(y), bool)
+    weights = [logistic(x[train], y[train]) for x in views]
     for _ in range(rounds):
-        for view, lesson in zip(views, lessons):
-            view.fit(train, y[train], lesson)
-        for k, view in enumerate(views):
-            p = sigmoid(View.margin(view.x[judge], view.weights))
-            q = sigmoid(View.margin(view.extra, view.weights))
-            for label, held, new in ((1, p >= SURE, q >= SURE), (0, p <= 1 - SURE, q <= 1 - SURE)):
-                if held.sum() >= 5 and (y[judge][held] == label).mean() >= RIGHT:
-                    lessons[1 - k].update(dict.fromkeys(np.flatnonzero(new).tolist(), label))
-    margins = np.clip(np.column_stack([View.margin(v.x, v.weights) for v in views])[judge], -20, 20)
+        teaches = []
+        for x, w in zip(views, weights):
+            p = sigmoid(margin(x[judge], w))
+            teaches.append(tuple(held.sum() >= 5 and (y[judge][held] == label).mean() >= RIGHT for label, held in ((0, p <= 1 - SURE), (1, p >= SURE))))
+        if not any(map(any, teaches)):
+            break
+        lessons = teach(weights, teaches)
+        for k, (x, sums) in enumerate(zip(views, lessons)):
+            share = TRUST * train.sum() / max(1.0, sums[-1, -1])
+            weights[k] = logistic(x[train], y[train], more=Bowl(weights[k], share * sums[:, -2], share * sums[:, :-2]))
+    margins = np.clip(np.column_stack([margin(x, w) for x, w in zip(views, weights)])[judge], -20, 20)
     blend = logistic(margins, y[judge], ridge=0.1)
     if (blend[:-1] < 0).any():  # a view that speaks against its own labels has learned nothing
         blend = logistic(margins * (blend[:-1] > 0), y[judge], ridge=0.1)
-    return QualityModel(means, spreads, [v.weights for v in views], blend)
-
-
-def _views(texts: list | pa.Array, source: list, lang: list, n_chars: list) -> list[np.ndarray]:
-    texts = pa.array(texts, pa.string()) if isinstance(texts, list) else texts
-    return [text_features(texts), metadata_features(source, lang, n_chars)]
+    return [*weights, blend]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        row, label, text, source, lang, size = batch.columns
-        views = [pa.array(list(v), pa.list_(pa.float64())) for v in _views(text, source.to_pylist(), lang.to_pylist(), size.to_pylist())]
-        yield pa.RecordBatch.from_arrays([row, label, *views], names=["id", "label", "content", "metadata"])
+        content = text_features(batch.column(1))
+        lists = pa.ListArray.from_arrays(np.arange(len(content) + 1, dtype=np.int32) * content.shape[1], content.astype(np.float32).ravel())
+        yield pa.RecordBatch.from_arrays([batch.column(0), lists, *batch.columns[2:]], names=["id", "content", *batch.schema.names[2:]])
+
+
+def described(docs: DataFrame, *more: str) -> DataFrame:
+    """``id``, the ``content`` features of the text, and the metadata columns; texts are left behind."""
+    rows = docs.select(F.col("doc_id").alias("id"), "text", *(F.col(c).alias(f"__{c}") for c in _METADATA), *more)
+    kinds = [f for f in rows.schema if f.name not in ("id", "text")]
+    return rows.mapInArrow(_describe, T.StructType([rows.schema["id"], T.StructField("content", T.ArrayType(T.FloatType())), *kinds]))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, label_col: str, rows: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Features of both views and labels of a bounded sample; texts stay on the executors."""
-    chosen = labelled_sample(docs, labels, label_col, rows).select(F.col("__id").cast("long"), "__label", "text", *_METADATA)
-    found = sorted(chosen.mapInArrow(_describe, "id long, label int, content array<double>, metadata array<double>").collect())
-    empty = [x[:0] for x in _views([""], [None], [None], [None])]
-    views = [np.array([r[k] for r in found]) for k in (2, 3)] if found else empty
-    return views, np.array([r[1] for r in found], np.int64)
+def _matrices(batch: pa.RecordBatch) -> list[np.ndarray]:
+    content = batch.column("content").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1).astype(float)
+    return [content, metadata_features(*(batch.column(f"__{c}").to_pylist() for c in _METADATA))]
+
+
+def _summed(features: DataFrame, sums_of: Callable[[list[np.ndarray]], list[np.ndarray]]) -> list[np.ndarray] | None:
+    """Add up small matrices that ``sums_of`` makes of every batch of documents; None without documents.
+
+    Each task sends its sums row by row, so they are added on the executors too.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            if len(batch):
+                sums = sums_of(_matrices(batch))
+                total = sums if total is None else [a + b for a, b in zip(total, sums)]
+        if total is not None:
+            rows = [(k, i, row.tolist()) for k, m in enumerate(total) for i, row in enumerate(m)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["view", "row", "sums"])
+
+    def add(key: tuple, rows: pa.Table) -> pa.Table:
+        total = np.sum(rows.column("sums").to_pylist(), axis=0)
+        return pa.table({"view": [key[0].as_py()], "row": [key[1].as_py()], "sums": [total.tolist()]})
+
+    kind = "view long, row long, sums array<double>"
+    found = sorted(features.mapInArrow(task, kind).groupBy("view", "row").applyInArrow(add, kind).collect())
+    return [np.array([r.sums for r in found if r.view == k]) for k in (0, 1)] if found else None
+
+
+def _spread(views: list[np.ndarray]) -> list[np.ndarray]:
+    return [np.stack([np.full(x.shape[1], float(len(x))), x.sum(axis=0), (x * x).sum(axis=0)]) for x in views]
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> QualityModel:
-    """Learn from bounded samples of labelled and unlabelled documents."""
-    known, y = _sample(docs, labels, label_col, FIT_DOCUMENTS)
-    others = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").withColumn(label_col, F.lit(0))
-    return co_train(known, y, _sample(docs, others, label_col, FIT_UNLABELLED)[0])
+    """Learn from a bounded sample of labelled documents and from all unlabelled ones."""
+    known = described(labelled_sample(docs, labels, label_col, FIT_DOCUMENTS), "__label").toArrow().sort_by("id").combine_chunks()
+    y = np.array(known["__label"].to_pylist(), np.int64)
+    if len(np.unique(y)) < 2:
+        level = (y.sum() + 0.5) / (len(y) + 1)
+        nothing = [np.zeros(x.shape[1]) for x in (text_features(pa.array([""])), metadata_features([None], [None], [None]))]
+        return QualityModel(nothing, [m + 1 for m in nothing], [np.zeros(m.size + 1) for m in nothing], np.array([0.0, 0.0, np.log(level / (1 - level))]), False)
+    views = _matrices(known.to_batches()[0])
+    judged = labels.where(F.col(label_col).isNotNull()).select(F.col("doc_id").alias("id"))
+    others = stored(described(docs).join(judged, "id", "left_anti"), "quality-features")
+    total = [a + b for a, b in zip(_spread(views), _summed(others, _spread) or [0, 0])]
+    means = [t[1] / t[0] for t in total]
+    spreads = [np.maximum(np.sqrt(np.maximum(t[2] / t[0] - m * m, 0)), 0.02) for t, m in zip(total, means)]
+
+    def standard(views: list[np.ndarray]) -> list[np.ndarray]:
+        return [(x - m) / s for x, m, s in zip(views, means, spreads)]
+
+    def teach(weights: list[np.ndarray], teaches: list[tuple[bool, bool]]) -> list[np.ndarray]:
+        found = _summed(others, lambda rows: lesson_sums(standard(rows), weights, teaches))
+        return found or [np.zeros((w.size, w.size + 2)) for w in weights]
+
+    *weights, blend = co_train(standard(views), y, teach)
+    return QualityModel(means, spreads, weights, blend)
 
 
 def _score(shared, name: str):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *own, text, source, lang, size = batch.columns
-            scores = shared.value.score(_views(text, source.to_pylist(), lang.to_pylist(), size.to_pylist()))
+            scores = shared.value.score([text_features(text), metadata_features(source.to_pylist(), lang.to_pylist(), size.to_pylist())])
             yield pa.RecordBatch.from_arrays([*own, pa.array(scores, pa.float64())], names=[*batch.schema.names[:len(own)], name])
     return task
 

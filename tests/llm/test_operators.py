@@ -292,13 +292,24 @@ def test_token_files_keep_the_order_of_a_mix(spark):
 def test_quality_views_learn_and_accept_nulls(spark):
     rng = random.Random(1)
     texts = [prose(rng, 60) if i % 3 else "### $$$ " + prose(rng, 20).upper().replace(" ", "!! ") for i in range(300)]
-    docs = corpus(spark, [*texts, None, ""])
+    docs = corpus(spark, [*texts, *ODD])
     labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 300, 2)] + [(None, 1), (9999, None)], "doc_id long, quality int")
     scored = quality.score_quality(docs, quality.fit_quality(docs, labels))
     assert scored.columns == [*docs.columns, "score"]
     assert all((r.score >= 0.5) == (r.doc_id % 3 > 0) for r in scored.where("doc_id < 300").collect())
 
 
+def test_quality_lessons_add_up_over_blocks_of_documents():
+    rng = np.random.default_rng(4)
+    views, weights = [rng.normal(size=(500, 6)), rng.normal(size=(500, 3))], [rng.normal(size=7) * 3, rng.normal(size=4) * 3]
+    teaches = [(True, True), (False, True)]
+    whole = quality.lesson_sums(views, weights, teaches)
+    parts = [quality.lesson_sums([x[a:b] for x in views], weights, teaches) for a, b in ((0, 1), (1, 300), (300, 500))]
+    assert all(np.allclose(whole[k], sum(p[k] for p in parts)) for k in (0, 1))
+    answers = 1 / (1 + np.exp(-(views[1] @ weights[1][:-1] + weights[1][-1])))
+    assert whole[0][-1, -1] == (answers >= quality.SURE).sum() > 0
+
+
 def test_empty_tables(spark):
     docs = corpus(spark, ["x"]).where("doc_id < 0")
     bench = spark.createDataFrame([], "item_id string, text string")
