@@ -32,6 +32,8 @@ ROUNDS = 4
 SURE, RIGHT = 0.95, 0.9
 #: What all lessons of a round weigh together, against the labelled rows.
 TRUST = 0.3
+#: Documents whose features a task holds at a time.
+ROWS_AT_ONCE = 1_000
 
 _METADATA = ("source", "lang", "n_chars")
 _HASHED = 64
@@ -131,8 +133,14 @@ def co_train(views: list[np.ndarray], y: np.ndarray, teach: Callable[[list, list
     return [*weights, blend]
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         content = text_features(batch.column(1))
         lists = pa.ListArray.from_arrays(np.arange(len(content) + 1, dtype=np.int32) * content.shape[1], content.astype(np.float32).ravel())
         yield pa.RecordBatch.from_arrays([batch.column(0), lists, *batch.columns[2:]], names=["id", "content", *batch.schema.names[2:]])
@@ -157,10 +165,9 @@ def _summed(features: DataFrame, sums_of: Callable[[list[np.ndarray]], list[np.n
     """
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
-            if len(batch):
-                sums = sums_of(_matrices(batch))
-                total = sums if total is None else [a + b for a, b in zip(total, sums)]
+        for batch in _slices(batches):
+            sums = sums_of(_matrices(batch))
+            total = sums if total is None else [a + b for a, b in zip(total, sums)]
         if total is not None:
             rows = [(k, i, row.tolist()) for k, m in enumerate(total) for i, row in enumerate(m)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["view", "row", "sums"])
@@ -206,7 +213,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality")
 
 def _score(shared, name: str):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             *own, text, source, lang, size = batch.columns
             scores = shared.value.score([text_features(text), metadata_features(source.to_pylist(), lang.to_pylist(), size.to_pylist())])
             yield pa.RecordBatch.from_arrays([*own, pa.array(scores, pa.float64())], names=[*batch.schema.names[:len(own)], name])
